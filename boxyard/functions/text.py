@@ -64,7 +64,7 @@ def parse_iso_date(col: Column) -> Column:
     The pattern check rejects unpadded or foreign layouts that a lenient cast
     would accept; ``try_to_date`` then rejects impossible days such as 02-30.
     """
-    return F.when(col.rlike(ISO_DATE), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 PLAIN_INT = r"^[0-9]+$"
