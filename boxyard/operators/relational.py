@@ -118,3 +118,24 @@ def with_global_index(df: DataFrame, order_cols: Sequence[str], index_col: str =
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(index_col, F.col("_off") + local + F.lit(1))
             .drop("_pid", "_mono", "_off"))
+
+
+def min_after(df: DataFrame, order_col: str, value_col: str, out_col: str,
+              partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the minimum of ``value_col`` over rows with a larger ``order_col``.
+
+    A suffix minimum without an unpartitioned window: rows are range
+    partitioned on ``order_col``; within a partition a window over that
+    partition's rows gives the local suffix minimum, and a table with one row
+    per partition supplies the minimum of all later partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    later_rows = Window.partitionBy("_pid").orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_in", F.min(value_col).over(later_rows))
+    per_part = tagged.groupBy("_pid").agg(F.min(value_col).alias("_pmin"))
+    later_parts = Window.orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = per_part.select("_pid", F.min("_pmin").over(later_parts).alias("_parts"))
+    out = local.join(F.broadcast(per_part), "_pid")
+    return out.withColumn(out_col, F.least("_in", "_parts")).drop("_pid", "_in", "_parts")
