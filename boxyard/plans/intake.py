@@ -83,9 +83,9 @@ def broken_row_rules(batch: DataFrame, worker: DataFrame) -> DataFrame:
     return rows.withColumn("rules", hits).select(*batch.columns, "rules")
 
 
-def as_box_rows(batch: DataFrame) -> DataFrame:
-    """Batch rows in the box table's shape, with found_date parsed."""
-    return batch.withColumn("found_date", parse_iso_date(F.col("found_date"))).select(*BOX_COLUMNS)
+def as_box_rows(batch: DataFrame, keep=()) -> DataFrame:
+    """Batch rows in the box table's shape, with found_date parsed (plus ``keep`` columns first)."""
+    return batch.withColumn("found_date", parse_iso_date(F.col("found_date"))).select(*keep, *BOX_COLUMNS)
 
 
 # --- guards -----------------------------------------------------------------------------
