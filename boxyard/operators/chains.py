@@ -73,8 +73,11 @@ def decide_moves(moves: DataFrame, present: DataFrame, group: Sequence[str], ord
                       [*keys, "key"], "left")
              .select(*keys, "key", F.coalesce("present", F.lit(False)).alias("present"))).checkpoint(eager=True)
     base = list(dict.fromkeys([*group, *order, node, old, new]))
-    undecided = moves.select(*base, ok_col).checkpoint(eager=True)
-    decided: list[DataFrame] = []
+    # A move failing its own checks changes no key, so it is refused at once
+    # and never waits for, or holds up, another move.
+    live = F.coalesce(F.col(ok_col), F.lit(False)) & F.col(old).isNotNull() & F.col(new).isNotNull()
+    decided: list[DataFrame] = [moves.where(~live).select(node, F.lit(False).alias("accepted"))]
+    undecided = moves.where(live).select(*base, ok_col).checkpoint(eager=True)
     while not undecided.isEmpty():
         ev = key_events(undecided, group, order, node, old, new)
         packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(node).alias("_node"))
@@ -91,6 +94,8 @@ def decide_moves(moves: DataFrame, present: DataFrame, group: Sequence[str], ord
         fits = F.col("_has_o") & (~F.col("_has_n") | (F.lit(self_ok) & (F.col(old) == F.col(new))))
         ready = ready.withColumn("accepted", F.coalesce(F.col(ok_col) & fits, F.lit(False)))
         ready = ready.select(*base, "accepted").checkpoint(eager=True)
+        if ready.isEmpty():
+            raise RuntimeError("no move could be decided; order values must be unique")
         decided.append(ready.select(node, "accepted"))
         won = ready.where("accepted")
         flips = (won.select(*keys, F.col(old).alias("key"), F.lit(False).alias("_to"))
@@ -99,7 +104,7 @@ def decide_moves(moves: DataFrame, present: DataFrame, group: Sequence[str], ord
         state = (state.join(flips, [*keys, "key"], "left")
                  .select(*keys, "key", F.coalesce("_to", "present").alias("present"))).checkpoint(eager=True)
         undecided = undecided.join(ready.select(node), node, "left_anti").checkpoint(eager=True)
-    out = decided[0] if decided else moves.select(node, F.lit(False).alias("accepted")).limit(0)
+    out = decided[0]
     for d in decided[1:]:
         out = out.unionByName(d)
     return out

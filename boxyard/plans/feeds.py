@@ -47,8 +47,12 @@ def worker_names(worker: DataFrame) -> DataFrame:
     return worker.select("name").where(F.col("name").isNotNull()).distinct()
 
 
-def change_reasons(changes: DataFrame, box: DataFrame, worker: DataFrame) -> DataFrame:
-    """(change_id, reason) for changes that are invalid on their own, against the original tables."""
+def change_reasons(changes: DataFrame, box: DataFrame, worker: DataFrame, worker_length: bool = True) -> DataFrame:
+    """(change_id, reason) for changes that are invalid on their own, against the original tables.
+
+    With ``worker_length`` a worker value over 15 characters is ``too_long``
+    even when such a name exists in the (unclean) worker table.
+    """
     ids = box.select(F.col("box_id").alias("_bid")).distinct().withColumn("_known_box", F.lit(True))
     names = worker_names(worker).select(F.col("name").alias("_wname"), F.lit(True).alias("_known_worker"))
     c = changes.join(ids, F.col("box_id") == F.col("_bid"), "left")
@@ -61,7 +65,7 @@ def change_reasons(changes: DataFrame, box: DataFrame, worker: DataFrame) -> Dat
         "null_value": val.isNull() & (col != "wearer"),
         "bad_number": col.isin(*DIMENSIONS) & val.isNotNull() & parse_plain_int(val).isNull(),
         "too_long": ((col == "found_place") & (F.char_length(val) > TEXT_LEN))
-                    | (col.isin(*WORKER_COLUMNS) & (F.char_length(val) > WORKER_NAME_LEN))
+                    | (F.lit(worker_length) & col.isin(*WORKER_COLUMNS) & (F.char_length(val) > WORKER_NAME_LEN))
                     | ((col == "box_id") & (F.char_length(val) > BOX_ID_LEN)),
         "unknown_worker": is_worker_col & F.col("_known_worker").isNull(),
     }
