@@ -32,10 +32,13 @@ def box_intensities(box: DataFrame, box_product: DataFrame, product: DataFrame,
 
     The catalog side is small and is broadcast by adaptive execution once its
     measured size is under the threshold; otherwise it is a shuffle join, and
-    the hot cheese is split by skew-join handling.
+    the hot cheese is split by skew-join handling.  Catalog names are unique,
+    so the catalog needs no deduplication.  The cheese rows are partitioned
+    by ``box_id`` once, which serves both their deduplication and the join
+    with the boxes.
     """
-    bp = box_product.select("box_id", "product_name").distinct()
-    cat = product.select(F.col("name").alias("product_name"), "intensity").distinct()
+    bp = box_product.select("box_id", "product_name").repartition("box_id").distinct()
+    cat = product.select(F.col("name").alias("product_name"), "intensity")
     return bp.join(cat, "product_name").join(distinct_boxes(box, role), "box_id")
 
 
@@ -202,13 +205,13 @@ def unused_products(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog cheeses that no box ever held."""
     t = load(spark, folder)
     used = t.box_product.select(F.col("product_name").alias("name"))
-    return t.product.select("name", "origin", "intensity").distinct().join(used, "name", "left_anti")
+    return t.product.select("name", "origin", "intensity").join(used, "name", "left_anti")
 
 
 def product_origin_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per origin: catalog cheeses, boxes that held one, mean intensity and unused cheeses."""
     t = load(spark, folder)
-    cat = t.product.select("name", "origin", "intensity").dropDuplicates(["name"])
+    cat = t.product.select("name", "origin", "intensity")
     used = t.box_product.select(F.col("product_name").alias("name")).distinct().withColumn("used", F.lit(True))
     per_origin = (cat.join(used, "name", "left").groupBy("origin")
                   .agg(F.count("name").alias("cheeses"), F.avg("intensity").alias("mean_intensity"),
@@ -355,3 +358,27 @@ def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
     return table_row_counts(spark, folder).withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
 
 
+
+
+# --- further reports ---------------------------------------------------------------
+
+def worker_role_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Worker names listed with more than one role, which makes every role rule on them ambiguous.
+
+    One row per name: its distinct non-null roles joined by ',' in order, and
+    how many rows hold the name.  The role set per name is bounded by the
+    roles in use, so collecting it is safe.
+    """
+    w = load(spark, folder).worker.where(F.col("name").isNotNull())
+    g = w.groupBy("name").agg(F.array_join(F.array_sort(F.collect_set("role")), ",").alias("roles"),
+                              F.count_distinct("role").alias("_n"), F.count(F.lit(1)).alias("rows"))
+    return g.where(F.col("_n") > 1).select("name", "roles", "rows")
+
+
+def cheese_intensity_by_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Per normalised place: boxes whose cheese is in the catalog, their mean and strongest intensity."""
+    t = load(spark, folder)
+    rows = box_intensities(t.box, t.box_product, t.product, "found_place").where(F.col("found_place").isNotNull())
+    return (rows.groupBy(normalize_place(F.col("found_place")).alias("place"))
+            .agg(F.count_distinct("box_id").alias("boxes"), F.avg("intensity").alias("mean_intensity"),
+                 F.max("intensity").alias("max_intensity")))
