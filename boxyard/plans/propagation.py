@@ -195,3 +195,75 @@ def apply_removals(spark: SparkSession, folder: str) -> DataFrame:
     }
     write_tables({n: new[n] for n in WAREHOUSE}, os.path.join(run, "tables"))
     return judged.select("request_id", "outcome", "cascaded")
+
+
+# --- generic delete and update over a snapshot ---------------------------------------
+
+def delete_where(tables: dict[str, DataFrame], table: str, condition) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete the rows of ``table`` where ``condition`` is true, with the declared actions.
+
+    A NULL condition keeps the row.  If any restricting child refers to a
+    deleted key the whole delete is refused: the tables come back unchanged
+    with the refusals as (child, value).  Otherwise cascading children are
+    removed and set-null references cleared.  One action runs to test the
+    refusals.
+    """
+    from boxyard.plans.warehouse import FOREIGN_KEYS, PRIMARY_KEYS
+
+    doomed = tables[table].where(F.coalesce(condition, F.lit(False)))
+    pk = PRIMARY_KEYS[table]
+    keys = doomed.select(*pk).distinct()
+    refusals = []
+    for child, cols, parent, pcols, action in FOREIGN_KEYS:
+        if parent != table or action != "restrict":
+            continue
+        k = keys.select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)])
+        hits = tables[child].join(k, list(cols), "left_semi")
+        value = slot_key(F.col(cols[0]), F.col(cols[1])) if len(cols) == 2 else F.col(cols[0])
+        refusals.append(hits.select(F.lit(f"{child}.{','.join(cols)}").alias("child"), value.alias("value")))
+    refused = _union(refusals).distinct() if refusals else keys.sparkSession.createDataFrame([], "child string, value string")
+    if not refused.isEmpty():
+        return dict(tables), refused
+    new = dict(tables)
+    new[table] = tables[table].where(~F.coalesce(condition, F.lit(False)))
+    for child, cols, parent, pcols, action in FOREIGN_KEYS:
+        if parent != table or len(cols) != 1:
+            continue
+        k = keys.select(F.col(pcols[0]).alias("key"))
+        if action == "cascade":
+            new[child] = cascade_delete(new[child], cols[0], k, "key")
+        elif action == "set_null":
+            new[child] = set_null(new[child], cols[0], k, "key")
+    return new, refused
+
+
+def update_boxes(tables: dict[str, DataFrame], updates: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Update box rows by id with (box_id, column_name, new_value) rows applied together.
+
+    Returns the new tables and the changes as (box_id, old, new) structs.  A
+    box whose wearer goes from NULL to a worker loses its storage row (freed
+    before any id change, so the slot is always released), and id changes
+    cascade into box_product and box_storage.
+    """
+    from boxyard.plans.feeds import overlay_latest
+
+    box = tables["box"]
+    values = updates.where(F.col("column_name") != "box_id").select("box_id", "column_name", "new_value")
+    changed = overlay_latest(box, values)
+    cols = box.columns
+    pairs = (box.select("box_id", F.struct(*cols).alias("old"))
+             .join(changed.select("box_id", F.struct(*cols).alias("new")), "box_id"))
+    pairs = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
+    released = pairs.where(F.col("old.wearer").isNull() & F.col("new.wearer").isNotNull()).select("box_id")
+    ids = updates.where(F.col("column_name") == "box_id").select(F.col("box_id").alias("old_key"),
+                                                                   F.col("new_value").alias("new_key"))
+    new = dict(tables)
+    new["box"] = rename_column(changed, "box_id", ids)
+    new["box_storage"] = rename_column(tables["box_storage"].join(released, "box_id", "left_anti"), "box_id", ids)
+    new["box_product"] = rename_column(tables["box_product"], "box_id", ids)
+    moved = ids.select(F.col("old_key").alias("box_id"), F.col("new_key").alias("_id"))
+    pairs = pairs.join(moved, "box_id", "full").select(
+        "box_id", "old", F.when(F.col("_id").isNotNull(), F.struct(*[
+            (F.col("_id") if c == "box_id" else F.coalesce(F.col(f"new.{c}"), F.col(f"old.{c}"))).alias(c)
+            for c in cols])).otherwise(F.col("new")).alias("new"))
+    return new, pairs
