@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxyard.operators.relational import last_before
+
 
 def key_events(moves: DataFrame, group: Sequence[str], order: Sequence[str], node: str,
                old: str = "old_key", new: str = "new_key") -> DataFrame:
@@ -29,13 +31,13 @@ def predecessors(moves: DataFrame, group: Sequence[str], order: Sequence[str], n
                  old: str = "old_key", new: str = "new_key") -> DataFrame:
     """(node, pred): the move whose arrival at this move's old key came just before it.
 
-    The window runs per (group, key) over the moves touching that key only.
+    The previous event at a key comes from a range-partitioned scan, so a key
+    touched by very many moves is spread over many tasks.
     """
     ev = key_events(moves, group, order, node, old, new)
-    w = Window.partitionBy(*group, "key").orderBy(*[F.col(c) for c in order], "kind")
-    ev = ev.withColumn("_prev_kind", F.lag("kind").over(w)).withColumn("_prev_node", F.lag(node).over(w))
+    ev = last_before(ev, [*group, "key"], [*order, "kind"], F.struct(F.col("kind").alias("k"), F.col(node).alias("n")), "_prev")
     leaving = ev.where(F.col("kind") == 0)
-    return leaving.select(node, F.when(F.col("_prev_kind") == 1, F.col("_prev_node")).alias("pred"))
+    return leaving.select(node, F.when(F.col("_prev.k") == 1, F.col("_prev.n")).alias("pred"))
 
 
 def follow_to_end(links: DataFrame, node: str, nxt: str) -> DataFrame:

@@ -139,3 +139,29 @@ def min_after(df: DataFrame, order_col: str, value_col: str, out_col: str,
     per_part = per_part.select("_pid", F.min("_pmin").over(later_parts).alias("_parts"))
     out = local.join(F.broadcast(per_part), "_pid")
     return out.withColumn(out_col, F.least("_in", "_parts")).drop("_pid", "_in", "_parts")
+
+
+def last_before(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: Column | str,
+                out_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value`` among earlier rows of the same key, in order.
+
+    Wrap a value in a struct to get the plain previous row (``lag``).  Rows
+    are range-partitioned on (keys, order), so one key with a third of all
+    rows spreads over many tasks.  Within a partition a window over that
+    partition's rows of the key gives the local answer; rows whose answer lies
+    in earlier partitions take it from a table with one row per (partition,
+    key), whose own window per key spans at most the number of partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = F.col(value) if isinstance(value, str) else value
+    tagged = (df.withColumn("_v", v).repartitionByRange(n, *keys, *order_cols)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    before = Window.partitionBy("_pid", *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_in", F.last("_v", ignorenulls=True).over(before))
+    order = F.struct(*[F.col(c) for c in order_cols])
+    per = tagged.groupBy("_pid", *keys).agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), order)).alias("_plast"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select("_pid", *keys, F.last("_plast", ignorenulls=True).over(earlier).alias("_carry"))
+    out = local.join(per, ["_pid", *keys])
+    return out.withColumn(out_col, F.coalesce("_in", "_carry")).drop("_pid", "_v", "_in", "_carry")

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxyard.operators.chains import decide_moves, follow_to_end, predecessors
 from boxyard.operators.propagation import rename_column
-from boxyard.operators.relational import latest_per_key
+from boxyard.operators.relational import last_before, latest_per_key
 from boxyard.plans.feeds import change_reasons, one_per_change, overlay_latest
 from boxyard.session import new_run_folder
 from boxyard.sources.schema import BOX_COLUMNS
@@ -53,6 +53,8 @@ def resolve_changes(box: DataFrame, changes: DataFrame, worker: DataFrame):
     static = (change_reasons(c, boxes, worker, worker_length=False).where(F.col("reason") != "unknown_box")
               .groupBy("change_id").agg(F.min("reason").alias("static_reason")))
     c = c.join(static, "change_id", "left").withColumn("ok", F.col("static_reason").isNull())
+    # The judged feed feeds every later step; materialise it once.
+    c = c.checkpoint(eager=True)
 
     moves = c.where(F.col("column_name") == "box_id").select(
         *ORDER, F.col("box_id").alias("old_key"), F.col("new_value").alias("new_key"), "ok")
@@ -72,8 +74,7 @@ def resolve_changes(box: DataFrame, changes: DataFrame, worker: DataFrame):
     others = c.where(F.col("column_name") != "box_id")
     probes = others.select(F.col("box_id").alias("key"), *ORDER, F.lit(2).alias("_k"), F.lit(None).cast("struct<here:boolean,origin:string>").alias("_ev"))
     timeline = leave.unionByName(arrive).unionByName(probes)
-    w = Window.partitionBy("key").orderBy(*ORDER, "_k").rowsBetween(Window.unboundedPreceding, -1)
-    timeline = timeline.withColumn("_last", F.last("_ev", ignorenulls=True).over(w))
+    timeline = last_before(timeline, ["key"], [*ORDER, "_k"], "_ev", "_last")
     located = timeline.where(F.col("_ev").isNull()).select("change_id", "key", "_last")
     located = located.join(boxes.select(F.col("box_id").alias("key"), F.lit(True).alias("_initial")), "key", "left")
     origin = F.when(F.col("_last").isNull(), F.when(F.col("_initial"), F.col("key"))) \
@@ -116,9 +117,9 @@ def apply_box_changes(spark: SparkSession, folder: str) -> DataFrame:
                                                                  F.col("new_value").alias("wearer"))
     start = boxes.select("box_id", F.lit(None).cast("timestamp_ntz").alias("changed_at"),
                          F.lit(None).cast("long").alias("change_id"), "wearer")
-    steps = start.unionByName(wear).withColumn("_prev", F.lag("wearer").over(
-        Window.partitionBy("box_id").orderBy(F.col("changed_at").asc_nulls_first(), F.col("change_id").asc_nulls_first())))
-    released = steps.where(F.col("change_id").isNotNull() & F.col("_prev").isNull() & F.col("wearer").isNotNull()) \
+    steps = start.unionByName(wear).withColumn("_c", F.coalesce("change_id", F.lit(-1)))
+    steps = last_before(steps, ["box_id"], ["changed_at", "_c"], F.struct("wearer"), "_p")
+    released = steps.where(F.col("change_id").isNotNull() & F.col("_p.wearer").isNull() & F.col("wearer").isNotNull()) \
         .select("box_id").distinct()
     storage = rename_column(t.box_storage.join(released, "box_id", "left_anti"), "box_id", mapping)
     product = rename_column(t.box_product, "box_id", mapping)

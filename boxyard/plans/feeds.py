@@ -7,11 +7,11 @@ per ``seq``; a change is one row per ``change_id`` and is ordered by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxyard.functions.text import parse_iso_date, parse_plain_int
-from boxyard.operators.relational import earliest_per_key, latest_per_key, min_after
+from boxyard.operators.relational import earliest_per_key, last_before, latest_per_key, min_after
 from boxyard.sources.schema import BOX_COLUMNS, BOX_ID_LEN, SCHEMAS, TEXT_LEN, WORKER_NAME_LEN
 from boxyard.sources.tables import load
 
@@ -142,8 +142,11 @@ def wearer_events(box: DataFrame, changes: DataFrame) -> DataFrame:
     return start.unionByName(moves)
 
 
-def _by_box():
-    return Window.partitionBy("box_id").orderBy(F.col("at").asc_nulls_first(), F.col("change_id").asc_nulls_first())
+def _forward(ev: DataFrame) -> DataFrame:
+    """Numeric order keys of wearer events: the starting wearer first, then (changed_at, change_id)."""
+    start = F.lit(-(1 << 62))
+    return (ev.withColumn("_t", F.coalesce(F.unix_micros(F.col("at").cast("timestamp")), start))
+            .withColumn("_c", F.coalesce(F.col("change_id"), F.lit(-1))))
 
 
 def box_wearer_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,21 +154,24 @@ def box_wearer_history(spark: SparkSession, folder: str) -> DataFrame:
 
     Consecutive events with an unchanged wearer are merged, each kept event
     closes the previous interval, and zero-length intervals are dropped.  The
-    window is per box, over that box's changes only.
+    previous and next events of a box come from range-partitioned scans, so a
+    box with very many changes is spread over many tasks.
     """
     t = load(spark, folder)
-    ev = wearer_events(t.box, t.box_change)
-    ev = ev.withColumn("_prev", F.lag("wearer").over(_by_box())).withColumn("_n", F.row_number().over(_by_box()))
-    kept = ev.where((F.col("_n") == 1) | ~F.col("wearer").eqNullSafe(F.col("_prev")))
-    kept = kept.withColumn("valid_to", F.lead("at").over(_by_box()))
-    out = kept.where(F.col("wearer").isNotNull()).select("box_id", "wearer", F.col("at").alias("valid_from"), "valid_to")
+    ev = _forward(wearer_events(t.box, t.box_change))
+    ev = last_before(ev, ["box_id"], ["_t", "_c"], F.struct("wearer"), "_p")
+    kept = ev.where(F.col("_p").isNull() | ~F.col("wearer").eqNullSafe(F.col("_p.wearer"))).drop("_p")
+    kept = kept.withColumn("_rt", -F.col("_t")).withColumn("_rc", -F.col("_c"))
+    kept = last_before(kept, ["box_id"], ["_rt", "_rc"], F.struct("at"), "_next")
+    out = kept.where(F.col("wearer").isNotNull()).select(
+        "box_id", "wearer", F.col("at").alias("valid_from"), F.col("_next.at").alias("valid_to"))
     return out.where(~F.col("valid_from").eqNullSafe(F.col("valid_to")) | F.col("valid_from").isNull())
 
 
 def released_boxes(box: DataFrame, changes: DataFrame) -> DataFrame:
     """Boxes whose wearer goes from NULL to a value at some step of the wearer changes."""
-    ev = wearer_events(box, changes).withColumn("_prev", F.lag("wearer").over(_by_box()))
-    step = F.col("change_id").isNotNull() & F.col("_prev").isNull() & F.col("wearer").isNotNull()
+    ev = last_before(_forward(wearer_events(box, changes)), ["box_id"], ["_t", "_c"], F.struct("wearer"), "_p")
+    step = F.col("change_id").isNotNull() & F.col("_p.wearer").isNull() & F.col("wearer").isNotNull()
     return ev.where(step).select("box_id").distinct()
 
 
