@@ -5,19 +5,17 @@ checkpoint folder, so a stopped job resumes where it left off.  Sinks are
 written from ``foreachBatch`` into one folder per micro-batch id.  A
 micro-batch replayed after a failure carries the same rows (file sources
 replay deterministically), so a folder that already exists is left as it is
-(``mode('ignore')``) instead of being appended twice.  Readers take the
-latest record per key across those folders.
+(``mode('ignore')``) instead of being appended twice.  Readers combine
+those folders per key.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from boxyard.operators.relational import latest_per_key
 from boxyard.sources.schema import nullable_schema
 
 
@@ -42,18 +40,3 @@ def run_available(stream: DataFrame, checkpoint: str, writer, output_mode: str =
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-
-
-def read_part(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
-    """All micro-batch folders of one sink part (empty with ``schema`` if none was written)."""
-    path = os.path.join(out_dir, name)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
-    return spark.read.parquet(path)
-
-
-def latest_records(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
-    """One row per key: the record greatest in ``order_cols`` (e.g. the newest micro-batch)."""
-    return latest_per_key(df, keys, order_cols)
