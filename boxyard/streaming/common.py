@@ -25,11 +25,12 @@ def read_feed_stream(spark: SparkSession, source_dir: str, table: str, files_per
             .parquet(source_dir))
 
 
-def batch_writer(out_dir: str, split: Callable[[DataFrame], dict[str, DataFrame]]):
+def batch_writer(out_dir: str, split: Callable[[DataFrame], dict[str, DataFrame]], partition_by=()):
     """A foreachBatch function writing each named part to ``<out_dir>/<part>/batch=<id>``."""
     def write(df: DataFrame, batch_id: int) -> None:
         for name, part in split(df).items():
-            part.write.mode("ignore").parquet(os.path.join(out_dir, name, f"batch={batch_id}"))
+            part.write.mode("ignore").partitionBy(*partition_by).parquet(
+                os.path.join(out_dir, name, f"batch={batch_id}"))
     return write
 
 

@@ -38,9 +38,10 @@ def _track_registrations(spark: SparkSession, source_dir: str, worker: DataFrame
     """Run the registration stream, keeping per seq its earliest-received copy in state.
 
     Each micro-batch writes the seqs whose earliest copy it set or confirmed,
-    with the row rules they break when ``worker`` is given, as ``accepted``
-    and ``quarantine`` parts.  Returns, over everything written so far, one
-    record per seq: its earliest copy with ``rules``.
+    with the row rules they break when ``worker`` is given, in one write
+    partitioned by ``passed`` (the quarantine is ``passed=false``).  Returns,
+    over everything written so far, one record per seq: its earliest copy
+    with ``rules``.
     """
     stream = read_feed_stream(spark, source_dir, "box_batch", files_per_batch)
     others = [c for c in stream.columns if c not in ("seq", "received_at")]
@@ -52,33 +53,18 @@ def _track_registrations(spark: SparkSession, source_dir: str, worker: DataFrame
             rows = df.withColumn("rules", F.array().cast("array<string>"))
         else:
             rows = broken_row_rules(df, worker)
-        rows = rows.persist()
-        return {"accepted": rows.where(F.size("rules") == 0), "quarantine": rows.where(F.size("rules") > 0)}
+        return {"records": rows.withColumn("passed", F.size("rules") == 0)}
 
-    run_available(first, checkpoint, batch_writer(out_dir, split), output_mode="update")
-    recs = _read_parts(spark, out_dir, ["accepted", "quarantine"])
-    cols = [c for c in recs.columns if c not in ("seq", "received_at", "batch")]
+    run_available(first, checkpoint, batch_writer(out_dir, split, partition_by=["passed"]), output_mode="update")
+    recs = _read(spark, out_dir, "records")
+    cols = [c for c in recs.columns if c not in ("seq", "received_at", "batch", "passed")]
     return (recs.groupBy("seq").agg(F.min(F.struct("received_at", *cols)).alias("r"))
             .select("seq", "r.*"))
 
 
-def _read_parts(spark: SparkSession, out_dir: str, parts) -> DataFrame:
-    frames = []
-    for p in parts:
-        try:
-            frames.append(_read(spark, out_dir, p))
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def ingest_registrations(spark: SparkSession, source_dir: str, worker: DataFrame, out_dir: str,
                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Ingest registrations once per seq; passing rows go to ``accepted``, the rest to ``quarantine``.
+    """Ingest registrations once per seq; failing rows are kept apart as the quarantine.
 
     A seq is judged on its earliest-received copy; returns the accepted rows
     (``seq`` and the box columns, found_date parsed).
