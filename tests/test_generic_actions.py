@@ -44,3 +44,17 @@ def test_update_frees_slot_before_renaming_the_box(spark, tmp_path):
     assert [r.box_id for r in new["box_storage"].collect()] == ["B1"]
     c = changes.collect()[0]
     assert (c.old.wearer, c.new.wearer, c.new.box_id) == (None, "Wea", "B9")
+
+
+def test_bulk_insert_is_all_or_nothing(spark, tmp_path):
+    from boxyard.plans.validation import bulk_insert
+    from boxyard.sources.schema import nullable_schema
+
+    tables = _tables(spark, tmp_path)
+    good = spark.createDataFrame([("Tug", "R"), ("Fish", "O")], nullable_schema("worker"))
+    new, bad = bulk_insert(tables, "worker", good)
+    assert bad.count() == 0 and new["worker"].count() == 5
+    mixed = spark.createDataFrame([("Tug", "R"), ("Col", "O"), ("Specs", "X")], nullable_schema("worker"))
+    new, bad = bulk_insert(tables, "worker", mixed)
+    assert new["worker"].count() == 3
+    assert sorted((r.rule, r.row_key) for r in bad.collect()) == [("enum:role", "Specs"), ("primary_key:name", "Col")]
