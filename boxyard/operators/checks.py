@@ -75,15 +75,19 @@ def repeated_values(df: DataFrame, cols: Sequence[str], count_distinct_of: str |
 def orphans(child: DataFrame, cols: Sequence[str], parent: DataFrame, parent_cols: Sequence[str]) -> DataFrame:
     """Child rows whose non-null reference has no parent row of equal value.
 
-    References containing a NULL pass.  The parent keys are deduplicated
-    before the anti-join so a parent repeated in a dirty table costs nothing.
+    References containing a NULL pass.  The distinct references are tested
+    first (partial aggregation collapses a hot value map-side), and only the
+    missing ones are joined back to the child rows, so the big side is never
+    shuffled on a skewed reference just to find that it exists.
     """
     keys = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)]).distinct()
+    values = child.select(*cols).dropna().distinct()
     cond = None
     for i, c in enumerate(cols):
         e = F.col(c) == F.col(f"_p{i}")
         cond = e if cond is None else cond & e
-    return child.dropna(subset=list(cols)).join(keys, cond, "left_anti")
+    missing = values.join(keys, cond, "left_anti")
+    return child.join(missing, list(cols), "left_semi").select(*child.columns)
 
 
 def missing_role(df: DataFrame, id_cols: Sequence[str], checks: Mapping[str, str], dim: DataFrame,
@@ -92,14 +96,17 @@ def missing_role(df: DataFrame, id_cols: Sequence[str], checks: Mapping[str, str
 
     ``checks`` maps a column to the attribute value its dimension row must
     have.  With ``known_only`` a name absent from the dimension passes (it is
-    a reference fault); otherwise it fails too.
+    a reference fault); otherwise it fails too.  The distinct (name, wanted
+    attribute) pairs are judged first and joined back, so a hot name is
+    combined map-side rather than shuffled row by row against the dimension.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(v).alias("_want"))
                       for c, v in checks.items()])
     rows = df.select(*id_cols, F.inline(pairs)).where(F.col("value").isNotNull())
     having = dim.select(F.col(key).alias("_k"), F.col(attr).alias("_a")).distinct()
-    bad = rows.join(having, (F.col("value") == F.col("_k")) & (F.col("_want") == F.col("_a")), "left_anti")
+    wanted = rows.select("value", "_want").distinct()
+    bad = wanted.join(having, (F.col("value") == F.col("_k")) & (F.col("_want") == F.col("_a")), "left_anti")
     if known_only:
         names = dim.select(F.col(key).alias("_k")).distinct()
         bad = bad.join(names, F.col("value") == F.col("_k"), "left_semi")
-    return bad.drop("_want")
+    return rows.join(bad, ["value", "_want"], "left_semi").select(*id_cols, "column_name", "value")

@@ -136,3 +136,23 @@ def test_min_after_equals_brute_force(spark):
     got = {r.seq: r.m for r in min_after(df, "seq", "v", "m", partitions=4).collect()}
     expected = {s: min((v for t, v in vals if t > s), default=None) for s, _ in vals}
     assert got == expected
+
+
+def test_snapshot_report_names_every_kind_of_rule(spark, tmp_path):
+    folder = write_folder(
+        spark, tmp_path,
+        worker=[("Col", "R"), ("Org", "O"), ("Org", "O"), ("Bad", "x"), ("Wea", "O"), ("Ghostwriter-1234", "R")],
+        box=[box("B1", "Col", "Org", "Wea"), box("B2", "Org", "Col", "Wea"), box("B3", "Nobody", "Org"),
+             box("TOOLONG1", "Col", "Org", depth=-1)],
+        product=[("P", "X", 11)], slot=[(0, 0)],
+        box_product=[("B1", "P"), ("B9", "P")], box_storage=[("B1", 0, 0), ("B2", 0, 0)])
+    got = {(r.table_name, r.rule, r.row_key) for r in validation.snapshot_validation(spark, folder).collect()}
+    expected = {
+        ("worker", "enum:role", "Bad"), ("worker", "primary_key:name", "Org"),
+        ("worker", "too_long:name", "Ghostwriter-1234"),
+        ("box", "too_long:box_id", "TOOLONG1"), ("box", "range:depth", "TOOLONG1"),
+        ("box", "foreign_key:collector", "B3"), ("box", "role:collector", "B2"), ("box", "role:organizer", "B2"),
+        ("box", "wearer_twice:wearer", "Wea"), ("product", "range:intensity", "P"),
+        ("box_product", "foreign_key:box_id", "B9"), ("box_storage", "unique:shelf,rack", "0:0"),
+    }
+    assert got == expected
