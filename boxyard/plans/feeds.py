@@ -7,12 +7,16 @@ per ``seq``; a change is one row per ``change_id`` and is ordered by
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxyard.functions.text import parse_iso_date, parse_plain_int
 from boxyard.operators.relational import earliest_per_key, last_before, latest_per_key, min_after
+from boxyard.session import new_run_folder
 from boxyard.sources.schema import BOX_COLUMNS, BOX_ID_LEN, SCHEMAS, TEXT_LEN, WORKER_NAME_LEN
+from boxyard.sources.snapshot import write_and_reload
 from boxyard.sources.tables import load
 
 DIMENSIONS = ("depth", "height", "width")
@@ -176,6 +180,11 @@ def released_boxes(box: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def release_slots_on_wear(spark: SparkSession, folder: str) -> DataFrame:
-    """Storage rows left after freeing the slot of every box that starts being worn."""
+    """Storage rows left after freeing the slot of every box that starts being worn.
+
+    The reduced box_storage table is written under a fresh run folder and returned from there.
+    """
     t = load(spark, folder)
-    return t.box_storage.distinct().join(released_boxes(t.box, t.box_change), "box_id", "left_anti")
+    kept = t.box_storage.distinct().join(released_boxes(t.box, t.box_change), "box_id", "left_anti")
+    path = os.path.join(new_run_folder(spark, "release_slots_on_wear"), "box_storage.parquet")
+    return write_and_reload(spark, kept, path)

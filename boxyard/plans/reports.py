@@ -12,6 +12,8 @@ That keeps the scan narrow and leaves the boxes hash-partitioned by
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from boxyard.functions.text import fold_case_accents, normalize_place
 from boxyard.operators.relational import (
     most_frequent, not_in, top_k_by_mean, unpivot_roles, with_global_index,
 )
+from boxyard.session import new_run_folder
+from boxyard.sources.snapshot import write_and_reload
 from boxyard.sources.tables import load
 
 
@@ -50,15 +54,23 @@ def top_by_intensity_of(box, box_product, product, role: str, threshold: float =
 
 
 def top_collectors_by_intensity(spark: SparkSession, folder: str) -> DataFrame:
-    """The three collectors whose boxes held the strongest cheese on average (mean above 5)."""
+    """The three collectors whose boxes held the strongest cheese on average (mean above 5).
+
+    The report is written under a fresh run folder and returned from there.
+    """
     t = load(spark, folder)
-    return top_by_intensity_of(t.box, t.box_product, t.product, "collector")
+    report = top_by_intensity_of(t.box, t.box_product, t.product, "collector")
+    return write_and_reload(spark, report, os.path.join(new_run_folder(spark, "top_collectors_by_intensity"), "report"))
 
 
 def top_organizers_by_intensity(spark: SparkSession, folder: str) -> DataFrame:
-    """The three organizers whose boxes held the strongest cheese on average (mean above 5)."""
+    """The three organizers whose boxes held the strongest cheese on average (mean above 5).
+
+    The report is written under a fresh run folder and returned from there.
+    """
     t = load(spark, folder)
-    return top_by_intensity_of(t.box, t.box_product, t.product, "organizer")
+    report = top_by_intensity_of(t.box, t.box_product, t.product, "organizer")
+    return write_and_reload(spark, report, os.path.join(new_run_folder(spark, "top_organizers_by_intensity"), "report"))
 
 
 def busiest_of(box: DataFrame, role: str) -> DataFrame:
@@ -257,9 +269,16 @@ def free_slot_assignment_of(box: DataFrame, box_storage: DataFrame, slot: DataFr
 
 
 def free_slot_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """A shelving plan: each unplaced box paired with a free slot, in a fixed order."""
+    """A shelving plan: each unplaced box paired with a free slot, in a fixed order.
+
+    The plan is written, and box_storage with the plan's rows appended is
+    written beside it, under a fresh run folder.
+    """
     t = load(spark, folder)
-    return free_slot_assignment_of(t.box, t.box_storage, t.slot)
+    run = new_run_folder(spark, "free_slot_assignment")
+    plan = write_and_reload(spark, free_slot_assignment_of(t.box, t.box_storage, t.slot), os.path.join(run, "plan"))
+    t.box_storage.unionByName(plan).write.parquet(os.path.join(run, "box_storage.parquet"))
+    return plan
 
 
 # --- collectors, organizers and places ------------------------------------------

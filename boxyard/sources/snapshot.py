@@ -43,3 +43,9 @@ def save_and_reload(spark: SparkSession, tables: dict[str, DataFrame], folder: s
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet to a new ``path`` and return it read back from there."""
+    df.write.parquet(path)
+    return spark.read.parquet(path)

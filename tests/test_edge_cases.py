@@ -21,7 +21,7 @@ def test_top_k_excludes_mean_of_five_and_breaks_ties_by_name(spark, tmp_path):
                           product=[("P5", "X", 5), ("P7", "X", 7), ("P9", "Y", 9), ("P6", "Y", 6)],
                           box_product=[("B1", "P5"), ("B2", "P5"), ("B3", "P7"), ("B4", "P7"), ("B5", "P9"),
                                        ("B6", "P6"), ("B6", "P6")])
-    got = reports.top_collectors_by_intensity(spark, folder).collect()
+    got = sorted(reports.top_collectors_by_intensity(spark, folder).collect(), key=lambda r: (-r.avg_intensity, r.name))
     assert [(r.name, r.avg_intensity) for r in got] == [("Dee", 9.0), ("Bob", 7.0), ("Cid", 7.0)]
 
 

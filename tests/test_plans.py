@@ -1,6 +1,7 @@
 """Physical plans: equi-joins instead of nested loops, pushed filters, pruned scans, no Python UDFs."""
 
 from boxyard.plans import intake, reports, validation
+from boxyard.sources.tables import load
 from tests.compare import data_dir
 
 
@@ -24,7 +25,8 @@ def test_unworn_filter_reaches_the_scan_and_columns_are_pruned(spark):
 
 
 def test_report_scans_read_only_needed_columns(spark):
-    p = plan(reports.top_collectors_by_intensity(spark, data_dir("sf0.001")))
+    t = load(spark, data_dir("sf0.001"))
+    p = plan(reports.top_by_intensity_of(t.box, t.box_product, t.product, "collector"))
     assert "ReadSchema: struct<box_id:string,collector:string>" in p
     assert "TakeOrderedAndProject" in p
 
