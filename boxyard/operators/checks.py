@@ -90,6 +90,21 @@ def orphans(child: DataFrame, cols: Sequence[str], parent: DataFrame, parent_col
     return child.join(missing, list(cols), "left_semi").select(*child.columns)
 
 
+def orphans_in_columns(child: DataFrame, id_cols: Sequence[str], cols: Sequence[str], parent: DataFrame,
+                       parent_col: str) -> DataFrame:
+    """(ids, column_name, value) for references in any of ``cols`` with no parent row.
+
+    Several columns referring to the same parent are tested in one scan of the
+    child: the columns are unpivoted, the distinct values judged once against
+    the parent keys, and the missing ones joined back.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+    rows = child.select(*id_cols, F.inline(pairs)).where(F.col("value").isNotNull())
+    keys = parent.select(F.col(parent_col).alias("value")).distinct()
+    missing = rows.select("value").distinct().join(keys, "value", "left_anti")
+    return rows.join(missing, "value", "left_semi").select(*id_cols, "column_name", "value")
+
+
 def missing_role(df: DataFrame, id_cols: Sequence[str], checks: Mapping[str, str], dim: DataFrame,
                  key: str, attr: str, known_only: bool) -> DataFrame:
     """(ids, column_name, value) where the named dimension row lacks the expected attribute.
