@@ -29,7 +29,7 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     first = earliest_per_key(load(spark, folder).box_batch.select("seq", "received_at"), "seq", ["received_at"])
     rows = min_after(first, "seq", "received_at", "_earliest_later")
     late = rows.where(F.col("_earliest_later") < F.col("received_at"))
-    lag = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("_earliest_later").cast("timestamp"))
+    lag = F.expr("timestampdiff(MICROSECOND, _earliest_later, received_at)")
     return late.select("seq", "received_at", lag.alias("lag_us"))
 
 
@@ -146,10 +146,15 @@ def wearer_events(box: DataFrame, changes: DataFrame) -> DataFrame:
     return start.unionByName(moves)
 
 
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def _forward(ev: DataFrame) -> DataFrame:
     """Numeric order keys of wearer events: the starting wearer first, then (changed_at, change_id)."""
     start = F.lit(-(1 << 62))
-    return (ev.withColumn("_t", F.coalesce(F.unix_micros(F.col("at").cast("timestamp")), start))
+    return (ev.withColumn("_t", F.coalesce(micros_since_epoch(F.col("at")), start))
             .withColumn("_c", F.coalesce(F.col("change_id"), F.lit(-1))))
 
 

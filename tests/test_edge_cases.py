@@ -156,3 +156,16 @@ def test_snapshot_report_names_every_kind_of_rule(spark, tmp_path):
         ("box_product", "foreign_key:box_id", "B9"), ("box_storage", "unique:shelf,rack", "0:0"),
     }
     assert got == expected
+
+
+def test_arrival_lag_ignores_the_session_time_zone(spark, tmp_path):
+    batch = [(1, "N1", "Yard", "2016-01-01", 1, 1, 1, "C", "O", None, datetime(2017, 3, 12, 3, 30)),
+             (2, "N2", "Yard", "2016-01-01", 1, 1, 1, "C", "O", None, datetime(2017, 3, 12, 1, 30))]
+    folder = write_folder(spark, tmp_path, box_batch=batch)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [(r.seq, r.lag_us) for r in feeds.late_arrival_report(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(1, 2 * 3600 * 1_000_000)]
