@@ -221,19 +221,20 @@ def unused_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_origin_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per origin: catalog cheeses, boxes that held one, mean intensity and unused cheeses."""
+    """Per origin: catalog cheeses, boxes that held one, mean intensity and unused cheeses.
+
+    The cheese rows are read once: joined to the catalog (names are unique
+    there), they give both the boxes per origin and the cheeses in use.
+    """
     t = load(spark, folder)
     cat = t.product.select("name", "origin", "intensity")
-    used = t.box_product.select(F.col("product_name").alias("name")).distinct().withColumn("used", F.lit(True))
-    per_origin = (cat.join(used, "name", "left").groupBy("origin")
-                  .agg(F.count("name").alias("cheeses"), F.avg("intensity").alias("mean_intensity"),
-                       F.count(F.when(F.col("used").isNull(), 1)).alias("unused")))
-    boxes = (t.box_product.select("box_id", F.col("product_name").alias("name"))
-             .join(cat.select("name", "origin"), "name")
-             .groupBy("origin").agg(F.countDistinct("box_id").alias("boxes")))
-    out = per_origin.join(boxes, "origin", "left")
-    return out.select("origin", "cheeses", F.coalesce("boxes", F.lit(0)).alias("boxes"),
-                      "mean_intensity", "unused")
+    per_origin = cat.groupBy("origin").agg(F.count("name").alias("cheeses"), F.avg("intensity").alias("mean_intensity"))
+    held = (t.box_product.select("box_id", F.col("product_name").alias("name"))
+            .join(cat.select("name", "origin"), "name")
+            .groupBy("origin").agg(F.countDistinct("box_id").alias("boxes"), F.countDistinct("name").alias("_used")))
+    out = per_origin.join(held, "origin", "left")
+    return out.select("origin", "cheeses", F.coalesce("boxes", F.lit(0)).alias("boxes"), "mean_intensity",
+                      (F.col("cheeses") - F.coalesce("_used", F.lit(0))).alias("unused"))
 
 
 def intensity_histogram_by_collector(spark: SparkSession, folder: str) -> DataFrame:
