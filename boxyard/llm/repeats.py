@@ -25,7 +25,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from boxyard.llm.texts import Texts, Words, bound_batches, gram_hashes, read, slices, stored, text_digest
 
@@ -218,9 +217,11 @@ def remove_repeats(docs: DataFrame, window: int = 35, prefix: int = PREFIX, grou
     suffixes = (prefixes.where(F.size("keys") > 0).dropDuplicates(["digest"])
                 .select("digest", F.explode(F.arrays_zip("starts", "keys")).alias("s"))
                 .select("digest", F.col("s.starts").alias("start"), F.col("s.keys").alias("key")))
-    shared = (suffixes.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
-              .groupBy("digest").agg(F.collect_list(F.when(F.col("n") <= group_rows, F.col("start"))).alias("short"),
-                                     F.collect_list(F.when(F.col("n") > group_rows, F.col("start"))).alias("long")))
+    # A grouped count and a join, as one prefix may hold a large part of all suffixes.
+    common = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = (suffixes.join(common, "key").groupBy("digest")
+              .agg(F.collect_list(F.when(F.col("n") <= group_rows, F.col("start"))).alias("short"),
+                   F.collect_list(F.when(F.col("n") > group_rows, F.col("start"))).alias("long")))
     shared = stored(shared.join(texts, "digest"), "suffixes")
 
     def segments(kind: str, schema: str) -> DataFrame:
