@@ -1,6 +1,6 @@
 """Encode documents with BPE, encoding passages that documents share only once.
 
-A rolling hash over the last 16 bytes cuts texts into chunks of about 512 bytes at places that depend on the
+A rolling hash over the last 16 bytes cuts texts into chunks of about 2 kB at places that depend on the
 content alone, so a shared passage gives equal chunks wherever it stands.  Chunks that occur more than once
 are encoded in the first text that holds them, and their ids are joined to all others; the rest are encoded in
 place.  A cut may fall inside a word, where the ids of both chunks are wrong.  Each such join is repaired: the
@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxyard.llm.encoder import Encoder, encoder, shipped, tokenizer_path
+from boxyard.llm.encoder import ENCODED_BYTES, Encoder, encoder, shipped, tokenizer_path
 from boxyard.llm.texts import Texts, Words, bound_batches, mix, read, slices, stored, text_digest
 
 ROLLING = 16
-CHUNK_BYTES = 512
+CHUNK_BYTES = 2048
 _CODES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 
 
@@ -61,9 +61,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _owned(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Ids of the shared chunks that a text is the first to hold."""
+    """Ids of the shared chunks that a text is the first to hold; of equal texts, only the named one counts."""
     tool = encoder(definition.value)
-    for batch in slices(batches):
+    for batch in slices(batches, size=ENCODED_BYTES):
+        ids = batch.column("row").field(batch.column("row").type.get_field_index("doc_id")).to_pylist()
+        batch = batch.filter(pa.array([a == b for a, b in zip(ids, batch.column("id").to_pylist())], pa.bool_()))
         texts = Texts.of(batch.column("text"))
         bounds, first = cut(texts)
         wanted = batch.column("own")
@@ -72,7 +74,7 @@ def _owned(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator
         raw = texts.data.tobytes()
         parts = [raw[a:b] for a, b in zip(bounds[at].tolist(), bounds[at + 1].tolist())]
         yield pa.record_batch({"chunk": pa.array([hashlib.blake2b(p, digest_size=16).digest() for p in parts], pa.binary()),
-                               "ids": pa.array([i.tobytes() for i in tool.encode_strings(parts)], pa.binary())})
+                               "ids": pa.array([i.astype(tool.kind).tobytes() for i in tool.encode_strings(parts)], pa.binary())})
 
 
 def join_chunks(tool: Encoder, texts: Texts, given: dict[tuple[int, int], np.ndarray]) -> list[np.ndarray]:
@@ -129,9 +131,9 @@ def join_chunks(tool: Encoder, texts: Texts, given: dict[tuple[int, int], np.nda
 
 def _joined(batches: Iterator[pa.RecordBatch], definition: Broadcast, names: list[str], decode: bool) -> Iterator[pa.RecordBatch]:
     tool = encoder(definition.value)
-    for batch in slices(batches):
+    for batch in slices(batches, size=ENCODED_BYTES):
         held = batch.column("given").to_pylist()
-        given = {(row, g["number"]): np.frombuffer(g["ids"], np.uint32) for row, all_ in enumerate(held) for g in all_ or ()}
+        given = {(row, g["number"]): np.frombuffer(g["ids"], tool.kind).astype(np.uint32) for row, all_ in enumerate(held) for g in all_ or ()}
         ids = join_chunks(tool, Texts.of(batch.column("text")), given)
         columns = {n: batch.column(n) for n in names} | {
             "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
@@ -153,7 +155,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, decode: bool = True) -> Da
     bound_batches(spark)
     definition = shipped(spark, tokenizer)
     names = [c for c in docs.columns if c not in ("text", "n_tokens", "ids", "decoded")]
-    source = docs.select(F.struct(*names).alias("row"), text_digest().alias("digest"), "text")
+    source = docs.select(F.struct(*names).alias("row"), text_digest().alias("digest"), "text").where("digest is not null")
 
     hashed = docs.select(text_digest().alias("digest"), F.col("doc_id").cast("bigint").alias("id"), "text").mapInArrow(
         _digests, "digest binary, id bigint, chunks array<binary>")
@@ -163,7 +165,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, decode: bool = True) -> Da
     owners = stored(owners.select("chunk", "owner.*"), "shared_chunks")
     own = owners.groupBy("digest", "id").agg(F.collect_list("number").alias("own"))
     # Both joins with the texts shuffle them alike, so Spark moves them once.
-    encoded = (source.join(own, "digest").where(F.col("row.doc_id").eqNullSafe(F.col("id"))).select("row", "text", "own")
+    encoded = (source.join(own, "digest").select("row", "text", "own", "id")
                .mapInArrow(partial(_owned, definition=definition), "chunk binary, ids binary"))
     shared = chunks.select("digest", "number", "chunk").distinct().join(owners.select("chunk"), "chunk")
     given = (shared.join(encoded, "chunk").groupBy("digest")

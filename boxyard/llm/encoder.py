@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,10 @@ from tokenizers import Tokenizer
 from boxyard.llm.texts import WHITE, Texts
 
 WORD_BPE = "word_bpe_49k.json"
+# Text encoded at once: the more, the more often a word is found again.
+ENCODED_BYTES = 12 << 20
+# Words handed to the tokenizer at once; it returns half a kilobyte for each.
+_WORDS = 20_000
 
 
 def tokenizer_path(name: str = WORD_BPE) -> str:
@@ -47,14 +52,18 @@ class Encoder:
         probe = [self._ids(t) for t in ("One, two", "\tOne,  \n two ")]
         self.by_word = probe[0] == probe[1] == self._ids("One,") + self._ids("two")
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        self.kind = "<u2" if self.bits <= 16 else "<u4"
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)])
-        return np.fromiter((i for x in ids for i in x), np.uint32, bounds[-1]), bounds
+        ids, sizes = [np.zeros(0, np.uint32)], []
+        for start in range(0, len(texts), _WORDS):
+            part = [e.ids for e in self.tokenizer.encode_batch_fast(texts[start : start + _WORDS], add_special_tokens=False)]
+            sizes += map(len, part)
+            ids.append(np.fromiter(chain.from_iterable(part), np.uint32))
+        return np.concatenate(ids), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids start in it (with the end)."""

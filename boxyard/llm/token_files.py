@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from boxyard.llm.encoder import encoder, shipped, tokenizer_path
+from boxyard.llm.encoder import ENCODED_BYTES, encoder, shipped, tokenizer_path
 from boxyard.llm.texts import Texts, bound_batches, read, slices, stored
 from boxyard.session import new_run_folder
 
@@ -104,7 +104,7 @@ def _written(batches: Iterator[pa.RecordBatch], definition: Broadcast, folder: s
     task, writer, documents, tokens = TaskContext.get(), None, 0, 0
     path = f"{folder}/{task.partitionId():06d}-{task.taskAttemptId()}.ids"
     tool = encoder(definition.value)
-    for batch in slices(batches):
+    for batch in slices(batches, size=ENCODED_BYTES):
         writer = writer or TokenWriter(path, tool.bits)
         ids, at = tool.encode(Texts.of(batch.column("text")))
         if end_id is not None:
