@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -16,9 +17,13 @@ from boxyard.llm.texts import WHITE, Texts
 
 WORD_BPE = "word_bpe_49k.json"
 # Text encoded at once: the more, the more often a word is found again.
-ENCODED_BYTES = 12 << 20
+ENCODED_BYTES = 8 << 20
 # Words handed to the tokenizer at once; it returns half a kilobyte for each.
 _WORDS = 20_000
+# Words whose ids a worker remembers, at about 200 bytes each.
+_KNOWN = 300_000
+_STOPS = ".,;:!?*#$%&"
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 def tokenizer_path(name: str = WORD_BPE) -> str:
@@ -51,9 +56,48 @@ class Encoder:
         self.tokenizer.no_padding()
         probe = [self._ids(t) for t in ("One, two", "\tOne,  \n two ")]
         self.by_word = probe[0] == probe[1] == self._ids("One,") + self._ids("two")
+        self.plain = self.by_word and self._passes_letters()
+        self.known: dict[str, bytes] = {}
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.kind = "<u2" if self.bits <= 16 else "<u4"
 
+    def _passes_letters(self) -> bool:
+        """Whether runs of ASCII letters reach the model whole and in lower case, cut off from stops behind them."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normal is None or split is None or any(t.content.isalpha() for t in self.tokenizer.get_added_tokens_decoder().values()):
+            return False
+        pairs = "".join(a + b for a in _LETTERS for b in _LETTERS)
+        return (normal.normalize_str(pairs) == normal.normalize_str(pairs.upper()) == pairs
+                and [p for p, _ in split.pre_tokenize_str(pairs)] == [pairs]
+                and all(len(split.pre_tokenize_str(a + b)) == 2 for a in _LETTERS for b in _STOPS))
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_each``, for words: plain ones go straight to the model, and known ones aren't encoded again."""
+        known, out, rest = self.known, [], []
+        if len(known) > _KNOWN:
+            known.clear()
+        tokenize = self.tokenizer.model.tokenize
+        for word in words:
+            ids = known.get(word)
+            if ids is None and self.plain:
+                stem = word.rstrip(_STOPS)
+                if stem.isascii() and stem.isalpha():
+                    ids = known.get(stem := stem.lower())
+                    if ids is None:
+                        ids = known[stem] = array("I", [t.id for t in tokenize(stem)]).tobytes()
+                    if len(stem) < len(word):
+                        stop = word[len(stem) :]
+                        if stop not in known:
+                            known[stop] = array("I", self._ids(stop)).tobytes()
+                        ids += known[stop]
+            if ids is None:
+                rest.append(len(out))
+            out.append(ids)
+        ids, at = self._each([words[i] for i in rest])
+        for i, a, b in zip(rest, at[:-1].tolist(), at[1:].tolist()):
+            out[i] = known[words[i]] = ids[a:b].tobytes()
+        return np.frombuffer(b"".join(out), np.uint32), np.concatenate([[0], np.cumsum([len(x) // 4 for x in out], dtype=np.int64)])
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -79,7 +123,7 @@ class Encoder:
         data = np.where(white, np.uint8(32), texts.data)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
         coded = words.dictionary_encode()
-        ids, at = self._each([w.rstrip(" ") for w in coded.dictionary.to_pylist()])
+        ids, at = self._word_ids([w.rstrip(" ") for w in coded.dictionary.to_pylist()])
         which = coded.indices.to_numpy()
         sizes = np.diff(at)[which]
         ends = np.concatenate([[0], np.cumsum(sizes)])
