@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code point blocks whose precomposed letters are folded to their base letter:
-# Latin-1 Supplement through Latin Extended-B, Greek and Cyrillic, and Latin
-# Extended Additional.
-_FOLD_BLOCKS = ((0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x1F00))
-
-
 @lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
     """Map each precomposed letter to the base letter of its canonical decomposition.
@@ -22,9 +17,8 @@ def _fold_table() -> tuple[str, str]:
     feeds ``translate`` so folding stays a JVM-side expression.
     """
     src, dst = [], []
-    for lo, hi in _FOLD_BLOCKS:
-        for cp in range(lo, hi):
-            ch = chr(cp)
+    for ch in map(chr, range(0xC0, sys.maxunicode + 1)):
+        if unicodedata.decomposition(ch):
             base = "".join(c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn")
             if base != ch and len(base) == 1:
                 src.append(ch)
@@ -41,7 +35,7 @@ def fold_case_accents(col: Column) -> Column:
 
 def normalize_place(col: Column) -> Column:
     """Trim surrounding white space, squeeze inner runs to one space, lower-case."""
-    squeezed = F.regexp_replace(col, r"\s+", " ")
+    squeezed = F.regexp_replace(col, r"(?U)\s+", " ")
     return F.lower(F.regexp_replace(squeezed, r"^ | $", ""))
 
 
@@ -55,7 +49,7 @@ def key_text(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("NULL"))
 
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_iso_date(col: Column) -> Column:
@@ -67,7 +61,7 @@ def parse_iso_date(col: Column) -> Column:
     return F.when(col.rlike(ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
 
 
-PLAIN_INT = r"^[0-9]+$"
+PLAIN_INT = r"\A[0-9]+\z"
 
 
 def parse_plain_int(col: Column) -> Column:
@@ -77,7 +71,7 @@ def parse_plain_int(col: Column) -> Column:
 
 def slot_parts(key: Column) -> tuple[Column, Column, Column]:
     """Split ``shelf:rack`` text into (valid, shelf, rack); both parts non-negative integers."""
-    ok = key.rlike(r"^[0-9]+:[0-9]+$")
+    ok = key.rlike(r"\A[0-9]+:[0-9]+\z")
     shelf = F.when(ok, F.split(key, ":").getItem(0).try_cast("int"))
     rack = F.when(ok, F.split(key, ":").getItem(1).try_cast("int"))
     return ok & shelf.isNotNull() & rack.isNotNull(), shelf, rack

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxyard.functions.text import parse_iso_date, parse_plain_int
+from boxyard.functions.text import PLAIN_INT, parse_iso_date
 from boxyard.operators.relational import earliest_per_key, last_before, latest_per_key, min_after
 from boxyard.session import new_run_folder
 from boxyard.sources.schema import BOX_COLUMNS, BOX_ID_LEN, SCHEMAS, TEXT_LEN, WORKER_NAME_LEN
@@ -67,7 +67,7 @@ def change_reasons(changes: DataFrame, box: DataFrame, worker: DataFrame, worker
         "unknown_column": ~col.isin(*BOX_COLUMNS),
         "unknown_box": F.col("_known_box").isNull(),
         "null_value": val.isNull() & (col != "wearer"),
-        "bad_number": col.isin(*DIMENSIONS) & val.isNotNull() & parse_plain_int(val).isNull(),
+        "bad_number": col.isin(*DIMENSIONS) & val.isNotNull() & ~val.rlike(PLAIN_INT),
         "too_long": ((col == "found_place") & (F.char_length(val) > TEXT_LEN))
                     | (F.lit(worker_length) & col.isin(*WORKER_COLUMNS) & (F.char_length(val) > WORKER_NAME_LEN))
                     | ((col == "box_id") & (F.char_length(val) > BOX_ID_LEN)),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from boxyard.functions.text import normalize_place
 from boxyard.plans.intake import one_per_seq
 from boxyard.sources.tables import load
 
-NUM_FEATURES = 1 << 12
+# Slots for places and crew; dimensions have features of their own.
+NUM_FEATURES = 1 << 18
 CATEGORICAL = ["place", "collector", "organizer"]
 NUMERIC = ["depth", "height", "width", "log_volume"]
 
@@ -51,11 +52,11 @@ def training_rows(box: DataFrame, box_storage: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame) -> PipelineModel:
-    hasher = FeatureHasher(inputCols=CATEGORICAL + NUMERIC, outputCol="features",
-                           numFeatures=NUM_FEATURES, categoricalCols=CATEGORICAL)
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="hashed", numFeatures=NUM_FEATURES, categoricalCols=CATEGORICAL)
+    together = VectorAssembler(inputCols=["hashed", *NUMERIC], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             maxIter=20, regParam=0.05, elasticNetParam=0.0)
-    return Pipeline(stages=[hasher, lr]).fit(train)
+    return Pipeline(stages=[hasher, together, lr]).fit(train)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

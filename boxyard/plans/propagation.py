@@ -140,7 +140,7 @@ def update_cascade_worker_names(spark: SparkSession, folder: str) -> DataFrame:
     m = latest_mapping(t.rename_request, "worker")
     out = t.box.distinct()
     for c in ("collector", "organizer", "wearer"):
-        out = rename_column(out, c, m)
+        out = rename_column(out, c, m, mostly_null=c == "wearer")
     return out
 
 

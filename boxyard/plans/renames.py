@@ -98,7 +98,7 @@ def apply_mapping(t, mapping: DataFrame) -> dict[str, DataFrame]:
     s = s.select(os_.alias("os"), or_.alias("or"), ns.alias("ns"), nr.alias("nr"))
     box = t.box
     for c in ("collector", "organizer", "wearer"):
-        box = rename_column(box, c, w)
+        box = rename_column(box, c, w, mostly_null=c == "wearer")
     return {
         "worker": rename_column(t.worker, "name", w),
         "box": rename_column(box, "box_id", b),

@@ -4,8 +4,9 @@ The streaming jobs keep their state in Spark's state store under a
 checkpoint folder, so a stopped job resumes where it left off.  Sinks are
 written from ``foreachBatch`` into one folder per micro-batch id.  A
 micro-batch replayed after a failure carries the same rows (file sources
-replay deterministically), so a folder that already exists is left as it is
-(``mode('ignore')``) instead of being appended twice.  Readers combine
+replay deterministically), so it replaces its own folder: a write that was
+cut short is completed, and nothing is appended twice.  The write always
+runs, because it is what brings the state store up to date.  Readers combine
 those folders per key.
 """
 
@@ -29,7 +30,7 @@ def batch_writer(out_dir: str, split: Callable[[DataFrame], dict[str, DataFrame]
     """A foreachBatch function writing each named part to ``<out_dir>/<part>/batch=<id>``."""
     def write(df: DataFrame, batch_id: int) -> None:
         for name, part in split(df).items():
-            part.write.mode("ignore").partitionBy(*partition_by).parquet(
+            part.write.mode("overwrite").partitionBy(*partition_by).parquet(
                 os.path.join(out_dir, name, f"batch={batch_id}"))
     return write
 

@@ -106,7 +106,7 @@ def upsert_changes(spark: SparkSession, source_dir: str, box: DataFrame, out_dir
     boxes = box.select(*BOX_COLUMNS).dropDuplicates(["box_id"])
     cols = [c for c in BOX_COLUMNS if c != "box_id"]
     stream = read_feed_stream(spark, source_dir, "box_change", files_per_batch)
-    stream = stream.where(F.col("column_name").isin(*cols)).join(boxes.select("box_id"), "box_id", "left_semi")
+    stream = stream.where(F.col("column_name").isin(*cols))
     order = F.struct("changed_at", "change_id")
     latest = stream.groupBy("box_id", "column_name").agg(
         F.max_by(F.struct("new_value", "changed_at", "change_id"), order).alias("last"))

@@ -45,3 +45,24 @@ def test_change_upsert_takes_latest_by_change_time(spark, tmp_path):
     _land(spark, early + late, "box_change", os.path.join(src, "f2"))
     got = {r.box_id: (r.depth, r.wearer) for r in jobs.upsert_changes(spark, os.path.join(src, "*"), boxes, out, ckpt).collect()}
     assert got == {"B1": (40, None), "B2": (10, None)}
+
+
+def test_batch_folder_left_by_a_killed_write_is_replaced(spark, tmp_path):
+    worker = spark.createDataFrame([("Col", "R"), ("Org", "O")], nullable_schema("worker"))
+    src, out, ckpt = (str(tmp_path / p) for p in ("src", "out", "ckpt"))
+    os.makedirs(os.path.join(out, "records", "batch=0", "_temporary"))
+    _land(spark, [_reg(1, "N1", datetime(2017, 1, 2))], "box_batch", os.path.join(src, "f1"))
+    got = jobs.ingest_registrations(spark, os.path.join(src, "*"), worker, out, ckpt)
+    assert [r.seq for r in got.collect()] == [1]
+    # The data is written but its commit record is lost.
+    for name in os.listdir(os.path.join(ckpt, "commits")):
+        os.remove(os.path.join(ckpt, "commits", name))
+    got = jobs.ingest_registrations(spark, os.path.join(src, "*"), worker, out, ckpt)
+    assert [r.seq for r in got.collect()] == [1]
+
+
+def test_folding_covers_letters_of_all_scripts(spark):
+    from boxyard.functions.text import fold_case_accents, parse_plain_int
+    rows = spark.createDataFrame([("Ἄ", "5\n"), ("が", "5"), ("É", "x")], "name string, number string")
+    got = rows.select(fold_case_accents(rows.name), parse_plain_int(rows.number)).collect()
+    assert [tuple(r) for r in got] == [("α", None), ("か", 5), ("e", None)]
