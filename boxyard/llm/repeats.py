@@ -217,8 +217,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, prefix: int = PREFIX, grou
     suffixes = (prefixes.where(F.size("keys") > 0).dropDuplicates(["digest"])
                 .select("digest", F.explode(F.arrays_zip("starts", "keys")).alias("s"))
                 .select("digest", F.col("s.starts").alias("start"), F.col("s.keys").alias("key")))
-    # A grouped count and a join, as one prefix may hold a large part of all suffixes.
-    common = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # One prefix may hold a large part of all suffixes.  Joined from a table, its rows can be split over tasks.
+    common = stored(suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "prefixes")
     shared = (suffixes.join(common, "key").groupBy("digest")
               .agg(F.collect_list(F.when(F.col("n") <= group_rows, F.col("start"))).alias("short"),
                    F.collect_list(F.when(F.col("n") > group_rows, F.col("start"))).alias("long")))
