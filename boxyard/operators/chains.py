@@ -57,6 +57,59 @@ def follow_to_end(links: DataFrame, node: str, nxt: str) -> DataFrame:
     return state.select(F.col("n").alias(node), F.col("p").alias("end"), F.col("d").alias("steps"))
 
 
+def next_moves(moves: DataFrame, group: Sequence[str], at: str, old: str = "old_key", new: str = "new_key") -> DataFrame:
+    """(at, nxt): the first later move away from the key that each move arrives at, NULL if there is none.
+
+    ``at`` is a number that orders the moves and names them.  Read backwards, that move is the last one that
+    left the key before the arrival, so the scan for previous rows finds it.
+    """
+    cols = [*group, F.col(at), (-F.col(at)).alias("_back")]
+    ev = (moves.select(*cols, F.col(new).alias("key"), F.lit(0).alias("kind"))
+          .unionByName(moves.select(*cols, F.col(old).alias("key"), F.lit(1).alias("kind"))))
+    ev = last_before(ev, [*group, "key"], ["_back", "kind"], F.when(F.col("kind") == 1, F.col(at)), "nxt")
+    return ev.where(F.col("kind") == 0).select(at, "nxt")
+
+
+def max_upstream(links: DataFrame, node: str, nxt: str, values: DataFrame, value: str) -> DataFrame:
+    """(node, value): the greatest value among all nodes whose chain runs through each node, itself excluded.
+
+    Chains may merge but not split.  Reach doubles in each round, as in :func:`follow_to_end`.
+    """
+    state = (links.select(F.col(node).alias("n"), F.col(nxt).alias("p")).join(
+        values.select(F.col(node).alias("n"), F.col(value).alias("v")), "n", "left")).checkpoint(eager=True)
+    while not state.where("p is not null").isEmpty():
+        from_below = state.where("p is not null").groupBy(F.col("p").alias("n")).agg(F.max("v").alias("_v"))
+        jump = state.select(F.col("n").alias("p"), F.col("p").alias("_p"))
+        far = state.where("p is not null").join(jump, "p").select("n", "_p")
+        state = (state.join(from_below, "n", "left").join(far, "n", "left")
+                 .select("n", F.col("_p").alias("p"), F.greatest("v", "_v").alias("v"))).checkpoint(eager=True)
+    before = links.where(F.col(nxt).isNotNull()).select(F.col(node).alias("n"), F.col(nxt).alias(node))
+    return before.join(state, "n").groupBy(node).agg(F.max("v").alias(value))
+
+
+def chain_starts(moves: DataFrame, links: DataFrame, group: Sequence[str], at: str, old: str = "old_key") -> DataFrame:
+    """(group, old, at) of the moves that start to track their old key, as no tracked key stands there.
+
+    A start ends the former chain of the same key, which may leave the key where that chain stood without
+    any tracked one, and so turn a later move into a start.  Moves that nothing precedes are starts; from
+    these, the others are found anew until none is added or dropped.  Each round settles at least one more
+    link of such restarts, and few keys restart because of another restart.
+    """
+    keys = [*group, old]
+    moves = moves.select(*keys, at)
+    reached = links.where("nxt is not null").select(F.col("nxt").alias(at)).distinct()
+    starts = moves.join(reached, at, "left_anti").checkpoint(eager=True)
+    while True:
+        ends = last_before(starts.withColumn("_back", -F.col(at)), keys, ["_back"], at, "_end")
+        ends = ends.select(at, F.coalesce("_end", F.lit(2**63 - 1)).alias("_end"))
+        alive = max_upstream(links, at, "nxt", ends, "_end").where(F.col("_end") >= F.col(at))
+        found = moves.join(alive, at, "left_anti").checkpoint(eager=True)
+        changed = found.select(at).exceptAll(starts.select(at)).union(starts.select(at).exceptAll(found.select(at)))
+        if changed.isEmpty():
+            return found
+        starts = found
+
+
 def decide_moves(moves: DataFrame, present: DataFrame, group: Sequence[str], order: Sequence[str],
                  node: str, ok_col: str, old: str = "old_key", new: str = "new_key",
                  self_ok: bool = False) -> DataFrame:

@@ -1,17 +1,14 @@
--- Rename chains: a request continues the request whose arrival at its old key came just before it;
--- chains are followed recursively, and an original key that starts twice reports its latest chain.
-WITH RECURSIVE r AS (SELECT DISTINCT ON (request_id) * FROM rename_request),
-ev AS (SELECT target, old_key AS key, requested_at, request_id, 0 AS kind FROM r
-       UNION ALL SELECT target, new_key, requested_at, request_id, 1 FROM r),
-l AS (SELECT *, lag(kind) OVER w AS pk, lag(request_id) OVER w AS pr FROM ev
-      WINDOW w AS (PARTITION BY target, key ORDER BY requested_at, request_id, kind)),
-pred AS (SELECT request_id, CASE WHEN pk = 1 THEN pr END AS pred FROM l WHERE kind = 0),
-nxt AS (SELECT pred AS request_id, request_id AS nxt FROM pred WHERE pred IS NOT NULL),
-chain(start, cur, hops) AS (
-  SELECT request_id, request_id, 1 FROM pred WHERE pred IS NULL
+-- Rename chains: walk each target's requests in order with a list of (original, current key, hops).
+WITH RECURSIVE r AS (
+  SELECT target, old_key, new_key, row_number() OVER (PARTITION BY target ORDER BY requested_at, request_id) AS n
+  FROM (SELECT DISTINCT ON (request_id) * FROM rename_request)),
+walk(target, n, s) AS (
+  SELECT DISTINCT target, 0::BIGINT, []::STRUCT(o VARCHAR, k VARCHAR, h INTEGER)[] FROM r
   UNION ALL
-  SELECT c.start, n.nxt, c.hops + 1 FROM chain c JOIN nxt n ON n.request_id = c.cur),
-ends AS (SELECT start, arg_max(cur, hops) AS last, max(hops) AS hops FROM chain GROUP BY start)
-SELECT r0.target, r0.old_key AS original_key, r1.new_key AS final_key, e.hops::INTEGER AS hops
-FROM ends e JOIN r r0 ON r0.request_id = e.start JOIN r r1 ON r1.request_id = e.last
-QUALIFY row_number() OVER (PARTITION BY r0.target, r0.old_key ORDER BY r0.requested_at DESC, r0.request_id DESC) = 1
+  SELECT w.target, r.n, CASE
+    WHEN list_contains(list_transform(s, lambda x: x.k), old_key)
+    THEN list_transform(s, lambda x: CASE WHEN x.k = old_key THEN {'o': x.o, 'k': new_key, 'h': x.h + 1} ELSE x END)
+    ELSE list_append(list_filter(s, lambda x: x.o <> old_key), {'o': old_key, 'k': new_key, 'h': 1}) END
+  FROM walk w JOIN r ON r.target = w.target AND r.n = w.n + 1)
+SELECT target, e.o AS original_key, e.k AS final_key, e.h AS hops
+FROM (SELECT target, unnest(arg_max(s, n)) AS e FROM walk GROUP BY target)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxyard.functions.text import slot_key, slot_parts
-from boxyard.operators.chains import decide_moves, follow_to_end, predecessors
+from boxyard.operators.chains import chain_starts, decide_moves, follow_to_end, next_moves, predecessors
 from boxyard.operators.propagation import rename_column, rename_pair
+from boxyard.operators.relational import with_global_index
 from boxyard.session import new_run_folder
 from boxyard.sources.schema import BOX_ID_LEN, TEXT_LEN, WAREHOUSE, WORKER_NAME_LEN
 from boxyard.sources.snapshot import write_tables
@@ -38,19 +39,16 @@ def chain_ends(moves: DataFrame, group=("target",), order=ORDER, node="request_i
 def rename_chain_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Per target and original key: the key it ends up as and the number of renames that moved it.
 
-    A request continues the chain of the row last renamed onto its old key;
-    otherwise it starts tracking its old key as a new original.  When an
-    original key starts more than one chain, the latest start is reported.
+    A request moves every original that stands at its old key at that moment.  If there is none, its old key
+    becomes an original itself, and a former chain of the same original is given up.
     """
     reqs = load(spark, folder).rename_request.dropDuplicates(["request_id"])
-    ch = chain_ends(reqs)
-    starts = ch.where(F.col("pred").isNull()).join(reqs, "request_id")
-    last = reqs.select(F.col("request_id").alias("end"), F.col("new_key").alias("final_key"))
-    out = starts.join(last, "end").select("target", F.col("old_key").alias("original_key"), "final_key",
-                                          (F.col("steps") + 1).cast("int").alias("hops"), *ORDER)
-    best = out.groupBy("target", "original_key").agg(F.max(F.struct(*ORDER)).alias("_o"))
-    return (out.join(best, ["target", "original_key"])
-            .where(F.struct(*ORDER) == F.col("_o")).select("target", "original_key", "final_key", "hops"))
+    reqs = with_global_index(reqs, ORDER, "at").select("target", "old_key", "new_key", "at").checkpoint(eager=True)
+    links = next_moves(reqs, ["target"], "at").checkpoint(eager=True)
+    starts = chain_starts(reqs, links, ["target"], "at").groupBy("target", "old_key").agg(F.max("at").alias("at"))
+    last = reqs.select(F.col("at").alias("end"), F.col("new_key").alias("final_key"))
+    return (starts.join(follow_to_end(links, "at", "nxt"), "at").join(last, "end")
+            .select("target", F.col("old_key").alias("original_key"), "final_key", (F.col("steps") + 1).cast("int").alias("hops")))
 
 
 def current_keys(t) -> DataFrame:

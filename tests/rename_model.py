@@ -12,19 +12,14 @@ def chain_resolution(requests):
     """requests: (request_id, requested_at, target, old, new) rows, one per request id."""
     out = {}
     for target in {r[2] for r in requests}:
-        cur, rev, hops = {}, {}, {}
+        cur, hops = {}, {}
         for rid, at, tg, old, new in sorted((r for r in requests if r[2] == target), key=lambda r: (r[1], r[0])):
-            if old in rev:
-                o = rev.pop(old)
+            here = [o for o, k in cur.items() if k == old]
+            for o in here:
                 cur[o] = new
                 hops[o] += 1
-                rev[new] = o
-            else:
-                for k in [k for k, v in rev.items() if v == old]:
-                    del rev[k]
-                cur[old] = new
-                hops[old] = 1
-                rev[new] = old
+            if not here:
+                cur[old], hops[old] = new, 1
         for o in cur:
             out[(target, o)] = (cur[o], hops[o])
     return out

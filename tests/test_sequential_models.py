@@ -1,10 +1,13 @@
 """Jobs with order-dependent semantics equal a row-at-a-time model of the same rules."""
 
+from random import Random
+
 import duckdb
 
 from boxyard.plans import box_changes, intake, renames
 from tests import box_change_model, rename_model, sequential_model
 from tests.compare import data_dir
+from tests.tables import T0, write_folder
 
 
 def _records(sql):
@@ -39,6 +42,17 @@ def test_rename_chains_match_sequential_tracking(spark):
     assert any(h > 1 for _, h in got.values())
 
 
+def test_rename_chains_restart_and_merge(spark, tmp_path):
+    random = Random(4)
+    rows = [(1, T0, "box", "A", "B"), (2, T0, "box", "A", "C"), (3, T0, "box", "B", "D")]  # A restarts and leaves B empty
+    rows += [(4, T0, "slot", "A", "B"), (5, T0, "slot", "C", "B"), (6, T0, "slot", "B", "D"), (7, T0, "slot", "B", "E")]
+    rows += [(i, T0, random.choice(["worker", "product"]), random.choice("ABCDEFGH"), random.choice("ABCDEFGH")) for i in range(8, 150)]
+    folder = write_folder(spark, tmp_path, rename_request=[*rows, rows[0]])
+    got = {(r.target, r.original_key): (r.final_key, r.hops) for r in renames.rename_chain_resolution(spark, folder).collect()}
+    assert got == rename_model.chain_resolution(rows)
+    assert (got["box", "A"], got["box", "B"], got["slot", "A"]) == (("C", 1), ("D", 1), ("D", 2))
+
+
 def test_key_renames_match_sequential_replay(spark):
     folder = data_dir("odd")
     keys = {}
