@@ -35,7 +35,9 @@ def admit_in_order(rows: DataFrame, order_col: str, unique_cols: Sequence[str])
         for c in unique_cols:
             earliest = (undecided.where(F.col(c).isNotNull()).groupBy(c)
                         .agg(F.min(order_col).alias(f"_first_{c}")))
-            marked = marked.join(earliest, c, "left")
+            # Rows without a value skip the join, which would send them all to one task.
+            known = marked.where(F.col(c).isNotNull()).join(earliest, c, "left")
+            marked = known.unionByName(marked.where(F.col(c).isNull()), allowMissingColumns=True)
             first = first & (F.col(c).isNull() | (F.col(order_col) == F.col(f"_first_{c}")))
         marked = marked.withColumn("_accept", first).select(order_col, *unique_cols, "_accept")
         marked = marked.checkpoint(eager=True)
@@ -43,7 +45,8 @@ def admit_in_order(rows: DataFrame, order_col: str, unique_cols: Sequence[str])
         accepted.append(won.select(order_col))
         rest = marked.where(~F.col("_accept")).drop("_accept")
         for c in unique_cols:
-            rest = rest.join(won.select(c).where(F.col(c).isNotNull()), c, "left_anti")
+            free = rest.where(F.col(c).isNotNull()).join(won.select(c).where(F.col(c).isNotNull()), c, "left_anti")
+            rest = free.unionByName(rest.where(F.col(c).isNull()))
         undecided = rest.checkpoint(eager=True)
     out = accepted[0] if accepted else rows.select(order_col).limit(0)
     for a in accepted[1:]:

@@ -41,7 +41,7 @@ def _origins(moves: DataFrame) -> DataFrame:
             .select("change_id", "origin", "final"))
 
 
-def resolve_changes(box: DataFrame, changes: DataFrame, worker: DataFrame):
+def resolve_changes(box: DataFrame, changes: DataFrame, worker: DataFrame, worker_length: bool = False):
     """Decide every change; returns (decisions, id mapping, valid non-id changes with their box).
 
     ``decisions`` has (change_id, accepted, reason); the mapping has
@@ -50,7 +50,7 @@ def resolve_changes(box: DataFrame, changes: DataFrame, worker: DataFrame):
     """
     boxes = box.select(*BOX_COLUMNS).dropDuplicates(["box_id"])
     c = one_per_change(changes)
-    static = (change_reasons(c, boxes, worker, worker_length=False).where(F.col("reason") != "unknown_box")
+    static = (change_reasons(c, boxes, worker, worker_length=worker_length).where(F.col("reason") != "unknown_box")
               .groupBy("change_id").agg(F.min("reason").alias("static_reason")))
     c = c.join(static, "change_id", "left").withColumn("ok", F.col("static_reason").isNull())
     # The judged feed feeds every later step; materialise it once.
@@ -127,3 +127,23 @@ def apply_box_changes(spark: SparkSession, folder: str) -> DataFrame:
     storage.write.parquet(os.path.join(run, "box_storage.parquet"))
     new_box.write.parquet(os.path.join(run, "box.parquet"))
     return spark.read.parquet(os.path.join(run, "box.parquet"))
+
+
+def wearer_conflicts_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Boxes of workers who wear two or more once the wearer and id changes of the feed are applied.
+
+    Inserts test that a worker wears one box, updates don't.  ``boxes_before`` tells how many boxes the same
+    worker wore at the start.
+    """
+    t = load(spark, folder)
+    changes = t.box_change.where(F.col("column_name").isin("wearer", "box_id"))
+    boxes, _, mapping, valid = resolve_changes(t.box, changes, t.worker, worker_length=True)
+    latest = latest_per_key(valid, ["origin"], ORDER).select(F.col("origin").alias("box_id"), F.col("new_value").alias("_new"),
+                                                             F.lit(True).alias("_changed"))
+    end = boxes.select("box_id", "wearer").join(latest, "box_id", "left").select(
+        "box_id", F.when(F.col("_changed"), F.col("_new")).otherwise(F.col("wearer")).alias("wearer")).where("wearer is not null")
+    end = rename_column(end, "box_id", mapping).checkpoint()
+    several = end.groupBy("wearer").agg(F.count("*").alias("boxes")).where("boxes > 1")
+    before = boxes.where("wearer is not null").groupBy("wearer").agg(F.count("*").alias("boxes_before"))
+    counts = several.join(before, "wearer", "left").fillna(0, ["boxes_before"])
+    return end.join(counts, "wearer").select("wearer", "box_id", "boxes", "boxes_before")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from boxyard.functions.text import slot_key, slot_parts
 from boxyard.operators.propagation import cascade_delete, rename_column, rename_pair, set_null
 from boxyard.operators.relational import latest_per_key
+from boxyard.plans.warehouse import FOREIGN_KEYS, PRIMARY_KEYS
 from boxyard.session import new_run_folder
 from boxyard.sources.schema import WAREHOUSE
 from boxyard.sources.snapshot import write_tables
@@ -34,9 +35,8 @@ def requested_keys(requests: DataFrame, target: str, key_col: str = "key") -> Da
     return requests.where(F.col("target") == target).select(F.col(key_col).alias("key")).distinct()
 
 
-def _per_key(df: DataFrame, key, metric: str, target: str, distinct_rows: bool = False) -> DataFrame:
-    rows = df.distinct() if distinct_rows else df
-    return (rows.select(key.alias("key")).where(F.col("key").isNotNull()).groupBy("key")
+def _per_key(df: DataFrame, key, metric: str, target: str) -> DataFrame:
+    return (df.select(key.alias("key")).where(F.col("key").isNotNull()).groupBy("key")
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit(target).alias("target"), "key", F.lit(metric).alias("metric"), "n"))
 
@@ -46,7 +46,7 @@ def _blocking_names(box: DataFrame) -> DataFrame:
     return box.select(F.explode(F.array_distinct(F.array("collector", "organizer"))).alias("name"), "box_id")
 
 
-def impact_facts(t, keys: dict[str, DataFrame], distinct_rows: bool) -> DataFrame:
+def impact_facts(t, keys: dict[str, DataFrame]) -> DataFrame:
     """(target, key, metric, n) counts of rows that deleting each requested key touches.
 
     Child tables are first semi-joined with the requested keys, so only rows
@@ -65,11 +65,10 @@ def impact_facts(t, keys: dict[str, DataFrame], distinct_rows: bool) -> DataFram
         _per_key(only(t.box_storage, F.col("box_id"), "box"), F.col("box_id"), "removed", "box"),
         _per_key(only(t.box.select("wearer"), F.col("wearer"), "worker"), F.col("wearer"), "nulled", "worker"),
         _per_key(only(t.box_product.select("box_id", "product_name"), F.col("product_name"), "product"),
-                 F.col("product_name"), "blocking", "product", distinct_rows),
-        _per_key(only(t.box_storage, slot_text, "slot"), slot_text, "blocking", "slot", distinct_rows),
+                 F.col("product_name"), "blocking", "product"),
+        _per_key(only(t.box_storage, slot_text, "slot"), slot_text, "blocking", "slot"),
     ]
-    boxes = t.box.distinct() if distinct_rows else t.box
-    names = _blocking_names(boxes)
+    names = _blocking_names(t.box)
     parts.append(_per_key(only(names, F.col("name"), "worker").select("name"), F.col("name"), "blocking", "worker"))
     facts = _union(parts)
     return facts.groupBy("target", "key").agg(
@@ -84,7 +83,7 @@ def one_per_request(requests: DataFrame) -> DataFrame:
 def removal_impact_of(t) -> DataFrame:
     reqs = one_per_request(t.removal_request)
     keys = {tg: requested_keys(reqs, tg) for tg in TARGETS}
-    facts = impact_facts(t, keys, distinct_rows=False)
+    facts = impact_facts(t, keys)
     out = reqs.select("request_id", "target", "key").join(facts, ["target", "key"], "left")
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
@@ -101,10 +100,13 @@ def removal_impact(spark: SparkSession, folder: str) -> DataFrame:
 def delete_restrict_check(spark: SparkSession, folder: str) -> DataFrame:
     """Requested keys that a restricting child refers to, with the number of distinct such rows."""
     t = load(spark, folder)
-    reqs = t.removal_request.select("target", "key").distinct()
-    keys = {tg: requested_keys(reqs, tg) for tg in TARGETS}
-    facts = impact_facts(t, keys, distinct_rows=True).where(F.col("blocking") > 0)
-    return reqs.join(facts, ["target", "key"]).select("target", "key", F.col("blocking").cast("long").alias("children"))
+    slot_text = slot_key(F.col("shelf"), F.col("rack"))
+    named = _union([
+        _blocking_names(t.box.select("box_id", "collector", "organizer").distinct()).select(F.lit("worker").alias("target"), F.col("name").alias("key")),
+        t.box_product.distinct().select(F.lit("product").alias("target"), F.col("product_name").alias("key")),
+        t.box_storage.distinct().select(F.lit("slot").alias("target"), slot_text.alias("key"))])
+    children = named.groupBy("target", "key").agg(F.count("*").alias("children"))
+    return children.join(t.removal_request.select("target", "key").distinct(), ["target", "key"], "left_semi")
 
 
 def delete_cascade_boxes(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,42 +201,61 @@ def apply_removals(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- generic delete and update over a snapshot ---------------------------------------
 
-def delete_where(tables: dict[str, DataFrame], table: str, condition) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Delete the rows of ``table`` where ``condition`` is true, with the declared actions.
+def _doomed_keys(tables: dict[str, DataFrame], table: str, condition) -> DataFrame:
+    return tables[table].where(condition).select(*PRIMARY_KEYS[table]).distinct()
 
-    A NULL condition keeps the row.  If any restricting child refers to a
-    deleted key the whole delete is refused: the tables come back unchanged
-    with the refusals as (child, value).  Otherwise cascading children are
-    removed and set-null references cleared.  One action runs to test the
-    refusals.
-    """
-    from boxyard.plans.warehouse import FOREIGN_KEYS, PRIMARY_KEYS
 
-    doomed = tables[table].where(F.coalesce(condition, F.lit(False)))
-    pk = PRIMARY_KEYS[table]
-    keys = doomed.select(*pk).distinct()
-    refusals = []
+def _naming(child: DataFrame, cols, keys: DataFrame, pcols, how: str = "left_semi") -> DataFrame:
+    return child.join(keys.select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)]), list(cols), how)
+
+
+def delete_impact(tables: dict[str, DataFrame], table: str, condition) -> DataFrame:
+    """One row of what deleting the rows of ``table`` that meet ``condition`` would touch.
+
+    Has ``matched`` rows, ``blocking`` rows that restrict the deletion (one naming two keys counts once),
+    ``removed_children`` and ``cleared_wearers``.
+    """
+    keys = _doomed_keys(tables, table, condition)
+    found = [tables[table].where(condition).select(F.lit("matched").alias("kind"))]
+    rest = dict(tables)
     for child, cols, parent, pcols, action in FOREIGN_KEYS:
-        if parent != table or action != "restrict":
-            continue
-        k = keys.select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)])
-        hits = tables[child].join(k, list(cols), "left_semi")
-        value = slot_key(F.col(cols[0]), F.col(cols[1])) if len(cols) == 2 else F.col(cols[0])
-        refusals.append(hits.select(F.lit(f"{child}.{','.join(cols)}").alias("child"), value.alias("value")))
-    refused = _union(refusals).distinct() if refusals else keys.sparkSession.createDataFrame([], "child string, value string")
-    if not refused.isEmpty():
-        return dict(tables), refused
+        if parent == table:
+            kind = {"restrict": "blocking", "cascade": "removed_children", "set_null": "cleared_wearers"}[action]
+            found.append(_naming(rest[child] if action == "restrict" else tables[child], cols, keys, pcols).select(F.lit(kind).alias("kind")))
+            if action == "restrict":
+                rest[child] = _naming(rest[child], cols, keys, pcols, "left_anti")
+    return _union(found).agg(*[F.count_if(F.col("kind") == k).alias(k) for k in (
+        "matched", "blocking", "removed_children", "cleared_wearers")]).select(F.lit(table).alias("table_name"), "*")
+
+
+def delete_rows(tables: dict[str, DataFrame], table: str, condition) -> dict[str, DataFrame]:
+    """The tables without the rows that meet ``condition``; children are removed or cleared, nothing is refused."""
+    keys = _doomed_keys(tables, table, condition)
     new = dict(tables)
     new[table] = tables[table].where(~F.coalesce(condition, F.lit(False)))
     for child, cols, parent, pcols, action in FOREIGN_KEYS:
-        if parent != table or len(cols) != 1:
-            continue
-        k = keys.select(F.col(pcols[0]).alias("key"))
-        if action == "cascade":
-            new[child] = cascade_delete(new[child], cols[0], k, "key")
-        elif action == "set_null":
-            new[child] = set_null(new[child], cols[0], k, "key")
-    return new, refused
+        if parent == table and action == "cascade":
+            new[child] = cascade_delete(new[child], cols[0], keys, pcols[0])
+        elif parent == table and action == "set_null":
+            new[child] = set_null(new[child], cols[0], keys, pcols[0])
+    return new
+
+
+def delete_where(tables: dict[str, DataFrame], table: str, condition) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete the rows of ``table`` where ``condition`` is true, with the declared actions.
+
+    A NULL condition keeps the row.  If any restricting child refers to a deleted key the whole delete is
+    refused: the tables come back unchanged with the refusals as (child, value).  One action runs to test that.
+    """
+    keys = _doomed_keys(tables, table, condition)
+    refusals = [keys.select(F.lit("").alias("child"), F.lit("").alias("value")).limit(0)]
+    for child, cols, parent, pcols, action in FOREIGN_KEYS:
+        if parent == table and action == "restrict":
+            value = slot_key(F.col(cols[0]), F.col(cols[1])) if len(cols) == 2 else F.col(cols[0])
+            refusals.append(_naming(tables[child], cols, keys, pcols).select(
+                F.lit(f"{child}.{','.join(cols)}").alias("child"), value.alias("value")))
+    refused = _union(refusals).distinct()
+    return (delete_rows(tables, table, condition) if refused.isEmpty() else dict(tables)), refused
 
 
 def update_boxes(tables: dict[str, DataFrame], updates: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from boxyard.plans import (
-    box_changes, feeds, intake, model, propagation, renames, reports, sketches, storage, validation,
+    box_changes, capacity, cleaning, feeds, intake, model, propagation, renames, reports, sketches, storage, validation,
 )
 
-MODULES = [reports, validation, intake, propagation, feeds, sketches, storage, renames, box_changes, model]
+MODULES = [reports, validation, intake, propagation, feeds, sketches, storage, renames, box_changes, model,
+           cleaning, capacity]
 
 
 def job(name: str):

@@ -17,8 +17,12 @@ def iso_date(text):
         return None
 
 
-def ordered_admission(batch, worker, box, stored_rows):
-    """batch: list of dicts (one per seq); worker: list of (name, role); box: list of dicts."""
+def ordered_admission(batch, worker, box, stored_rows, free=None):
+    """batch: list of dicts (one per seq); worker: list of (name, role); box: list of dicts.
+
+    With ``free``, slots in the order in which they fill, unworn boxes need one; gives (accepted, slot) per seq.
+    """
+    shelving, free = free is not None, list(free or ())
     names = {n for n, _ in worker if n is not None}
     has_r = {n for n, r in worker if r == "R"}
     has_o = {n for n, r in worker if r == "O"}
@@ -39,10 +43,13 @@ def ordered_admission(batch, worker, box, stored_rows):
         ok = ok and r["collector"] in has_r and r["organizer"] in has_o
         ok = ok and r["box_id"] not in ids and (r["wearer"] is None or r["wearer"] not in wearers)
         ok = ok and accepted < headroom
+        shelve = shelving and r["wearer"] is None
+        ok = ok and (not shelve or bool(free))
+        slot = free.pop(0) if ok and shelve else None
         if ok:
-            accepted += 1
+            accepted += not shelve
             ids.add(r["box_id"])
             if r["wearer"] is not None:
                 wearers.add(r["wearer"])
-        out[r["seq"]] = ok
+        out[r["seq"]] = (ok, slot) if shelving else ok
     return out
