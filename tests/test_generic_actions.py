@@ -58,3 +58,24 @@ def test_bulk_insert_is_all_or_nothing(spark, tmp_path):
     new, bad = bulk_insert(tables, "worker", mixed)
     assert new["worker"].count() == 3
     assert sorted((r.rule, r.row_key) for r in bad.collect()) == [("enum:role", "Specs"), ("primary_key:name", "Col")]
+
+
+def test_bulk_insert_adds_to_no_old_fault_and_keeps_to_the_room(spark, tmp_path):
+    from boxyard.plans.validation import bulk_insert
+    from boxyard.sources.schema import nullable_schema
+
+    tables = _tables(spark, tmp_path)
+    tables["worker"] = tables["worker"].unionByName(tables["worker"].where("name = 'Col'"))  # a repeated worker
+
+    def insert(table, rows):
+        new, bad = bulk_insert(tables, table, spark.createDataFrame(rows, nullable_schema(table)))
+        assert (new[table].count() == tables[table].count() + len(rows)) == bad.isEmpty()
+        return {(r.rule, r.row_key) for r in bad.collect()}
+
+    assert insert("worker", [("Col", "R")]) == {("primary_key:name", "Col")}
+    assert insert("box", [box("B3", "Col", "Org", "Wea")]) == {("wearer_twice:wearer", "B3")}
+    assert insert("box", [box("B3", "Org", "Who")]) == {("role:collector", "B3"), ("foreign_key:organizer", "B3")}
+    assert insert("box", [box(f"N{i}", "Col", "Org") for i in range(4)]) == set()
+    assert insert("box", [box(f"N{i}", "Col", "Org") for i in range(5)]) == {("capacity", None)}
+    assert insert("box_storage", [("B1", 0, 1), ("B2", 9, 9)]) == {
+        ("primary_key:box_id", "B1"), ("primary_key:box_id", "B2"), ("unique:shelf,rack", "B1"), ("foreign_key:shelf,rack", "B2")}
