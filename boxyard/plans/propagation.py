@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxyard.functions.text import slot_key, slot_parts
+from boxyard.operators.checks import orphans_in_columns, repeated_values, row_rules
 from boxyard.operators.propagation import cascade_delete, rename_column, rename_pair, set_null
 from boxyard.operators.relational import latest_per_key
+from boxyard.plans.feeds import overlay_latest
+from boxyard.plans.validation import table_rules
 from boxyard.plans.warehouse import FOREIGN_KEYS, PRIMARY_KEYS
 from boxyard.session import new_run_folder
 from boxyard.sources.schema import WAREHOUSE
@@ -259,32 +262,36 @@ def delete_where(tables: dict[str, DataFrame], table: str, condition) -> tuple[d
 
 
 def update_boxes(tables: dict[str, DataFrame], updates: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Update box rows by id with (box_id, column_name, new_value) rows applied together.
+    """Update box rows by id with (box_id, column_name, new_value) rows, those of one box together.
 
-    Returns the new tables and the changes as (box_id, old, new) structs.  A
-    box whose wearer goes from NULL to a worker loses its storage row (freed
-    before any id change, so the slot is always released), and id changes
-    cascade into box_product and box_storage.
+    A box's update is refused if its new row breaks a rule or names an unknown worker, or if its new id is held
+    by another box or wanted by several.  Returns the new tables and the images (box_id, old, new), where
+    ``new`` is NULL if refused; ids of no box are left out.  A box whose wearer goes from NULL to a worker
+    loses its storage row, and id changes cascade into box_product and box_storage.
     """
-    from boxyard.plans.feeds import overlay_latest
-
     box = tables["box"]
-    values = updates.where(F.col("column_name") != "box_id").select("box_id", "column_name", "new_value")
-    changed = overlay_latest(box, values)
-    cols = box.columns
-    pairs = (box.select("box_id", F.struct(*cols).alias("old"))
-             .join(changed.select("box_id", F.struct(*cols).alias("new")), "box_id"))
-    pairs = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
-    released = pairs.where(F.col("old.wearer").isNull() & F.col("new.wearer").isNotNull()).select("box_id")
-    ids = updates.where(F.col("column_name") == "box_id").select(F.col("box_id").alias("old_key"),
-                                                                   F.col("new_value").alias("new_key"))
-    new = dict(tables)
-    new["box"] = rename_column(changed, "box_id", ids)
-    new["box_storage"] = rename_column(tables["box_storage"].join(released, "box_id", "left_anti"), "box_id", ids)
-    new["box_product"] = rename_column(tables["box_product"], "box_id", ids)
-    moved = ids.select(F.col("old_key").alias("box_id"), F.col("new_key").alias("_id"))
-    pairs = pairs.join(moved, "box_id", "full").select(
-        "box_id", "old", F.when(F.col("_id").isNotNull(), F.struct(*[
-            (F.col("_id") if c == "box_id" else F.coalesce(F.col(f"new.{c}"), F.col(f"old.{c}"))).alias(c)
-            for c in cols])).otherwise(F.col("new")).alias("new"))
-    return new, pairs
+    rows = box.join(updates.select("box_id").distinct(), "box_id", "left_semi").select(*box.columns).distinct()
+    is_id = F.col("column_name") == "box_id"
+    ids = updates.where(is_id).select("box_id", F.struct(F.col("new_value").alias("id")).alias("_to"))
+    changed = overlay_latest(rows, updates.where(~is_id).select("box_id", "column_name", "new_value")).join(ids, "box_id", "left")
+    key = F.when(F.col("_to").isNotNull(), F.col("_to.id")).otherwise(F.col("box_id")).alias("box_id")
+    changed = changed.select("box_id", F.struct(*[key if c == "box_id" else F.col(c) for c in box.columns]).alias("new"))
+    images = rows.select("box_id", F.struct(*box.columns).alias("old")).join(changed, "box_id").checkpoint()
+
+    after = images.select(F.col("box_id").alias("row_key"), "new.*")
+    moved = after.where("row_key <> box_id")
+    taken = box.select("box_id").distinct().unionByName(repeated_values(moved, ["box_id"]).select("box_id"))
+    refused = _union([
+        row_rules(after, F.col("row_key"), table_rules("box")).select("row_key"),
+        orphans_in_columns(after, ["row_key"], ["collector", "organizer", "wearer"], tables["worker"], "name").select("row_key"),
+        moved.join(taken, "box_id", "left_semi").select("row_key")]).distinct().select(F.col("row_key").alias("box_id"), F.lit(True).alias("_no"))
+    images = images.join(refused, "box_id", "left").select(
+        "box_id", "old", F.when(F.col("_no").isNull(), F.col("new")).alias("new")).checkpoint()
+
+    done = images.where("new is not null")
+    released = done.where("old.wearer is null and new.wearer is not null").select("box_id")
+    moves = done.where("box_id <> new.box_id").select(F.col("box_id").alias("old_key"), F.col("new.box_id").alias("new_key"))
+    return {**tables,
+            "box": box.join(done.select("box_id"), "box_id", "left_anti").select(*box.columns).unionByName(done.select("new.*")),
+            "box_storage": rename_column(tables["box_storage"].join(released, "box_id", "left_anti"), "box_id", moves),
+            "box_product": rename_column(tables["box_product"], "box_id", moves)}, images

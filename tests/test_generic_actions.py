@@ -79,3 +79,18 @@ def test_bulk_insert_adds_to_no_old_fault_and_keeps_to_the_room(spark, tmp_path)
     assert insert("box", [box(f"N{i}", "Col", "Org") for i in range(5)]) == {("capacity", None)}
     assert insert("box_storage", [("B1", 0, 1), ("B2", 9, 9)]) == {
         ("primary_key:box_id", "B1"), ("primary_key:box_id", "B2"), ("unique:shelf,rack", "B1"), ("foreign_key:shelf,rack", "B2")}
+
+
+def test_update_reports_whole_images_and_refuses_bad_ones(spark, tmp_path):
+    tables = _tables(spark, tmp_path)
+
+    def update(*rows):
+        new, images = update_boxes(tables, spark.createDataFrame(rows, "box_id string, column_name string, new_value string"))
+        return sorted(r.box_id for r in new["box"].collect()), {r.box_id: (r.old, r.new) for r in images.collect()}
+
+    ids, images = update(("B1", "box_id", "B7"), ("B1", "wearer", None), ("B2", "collector", "Nobody"))
+    old, new = images["B1"]
+    assert ids == ["B2", "B7"] and (old.box_id, old.wearer, new.box_id, new.wearer, new.collector) == ("B1", "Wea", "B7", None, "Col")
+    assert images["B2"][1] is None
+    ids, images = update(("B1", "box_id", "B2"), ("B2", "box_id", None))
+    assert ids == ["B1", "B2"] and images["B1"][1] is None and images["B2"][1] is None
