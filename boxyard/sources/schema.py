@@ -47,6 +47,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", L, False), ("requested_at", TS, False), ("target", S, False),
         ("key", S, False),
     ),
+    "insert_row": _struct(("row_id", L, False), ("statement_id", L, False), ("table_name", S, False),
+                          ("cells", T.ArrayType(S), False)),
+    "update_row": _struct(
+        ("update_id", L, False), ("requested_at", TS, False), ("table_name", S, False), ("row_key", S, False),
+        ("sets", T.ArrayType(_struct(("column_name", S, True), ("new_value", S, True))), False),
+    ),
 }
 
 # The six tables of the warehouse proper, parents first.

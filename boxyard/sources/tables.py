@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxyard.sources.schema import ALL_TABLES, nullable_schema
+from boxyard.sources.schema import SCHEMAS, nullable_schema
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,14 +31,14 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in ALL_TABLES:
+        if name not in SCHEMAS:
             raise KeyError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in ALL_TABLES:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         return self[name]
 
