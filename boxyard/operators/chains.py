@@ -120,7 +120,10 @@ def decide_moves(moves: DataFrame, present: DataFrame, group: Sequence[str], ord
     key is allowed).  A move is decided once every earlier move touching
     either of its keys is decided; each round decides all such moves at once
     (they share no key), flips the touched keys, and checkpoints the
-    remaining moves and the key states.
+    remaining moves and the key states.  A round also refuses every move that
+    can't succeed whatever becomes of the others: nothing can bring its old key
+    back, or clear its new key, before it.  So any number of moves that fail on
+    one key costs one round.
     """
     keys = group
     touched = key_events(moves, group, order, node, old, new).select(*keys, "key").distinct()
@@ -136,19 +139,22 @@ def decide_moves(moves: DataFrame, present: DataFrame, group: Sequence[str], ord
     while not undecided.isEmpty():
         ev = key_events(undecided, group, order, node, old, new)
         packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(node).alias("_node"))
-        first = ev.groupBy(*keys, "key").agg(F.min(packed).alias("_f"))
-        first = first.select(*keys, "key", F.col("_f._node").alias("_first"))
+        kind = F.col("kind")
+        first = ev.groupBy(*keys, "key").agg(F.min(packed).alias("first"), F.min(F.when(kind == 0, packed)).alias("leave"),
+                                             F.min(F.when(kind == 1, packed)).alias("arrive"))
+        known = first.join(state, [*keys, "key"], "left")
         lead = undecided
-        for side, col in (("o", old), ("n", new)):
-            f = first.select(*keys, F.col("key").alias(col), F.col("_first").alias(f"_first_{side}"))
-            lead = lead.join(f, [*keys, col], "left")
-        ready = lead.where((F.col("_first_o") == F.col(node)) & (F.col("_first_n") == F.col(node)))
-        for side, col in (("o", old), ("n", new)):
-            s = state.select(*keys, F.col("key").alias(col), F.col("present").alias(f"_has_{side}"))
-            ready = ready.join(s, [*keys, col], "left")
-        fits = F.col("_has_o") & (~F.col("_has_n") | (F.lit(self_ok) & (F.col(old) == F.col(new))))
-        ready = ready.withColumn("accepted", F.coalesce(F.col(ok_col) & fits, F.lit(False)))
-        ready = ready.select(*base, "accepted").checkpoint(eager=True)
+        for side, col in (("_o", old), ("_n", new)):
+            lead = lead.join(known.select(*keys, F.col("key").alias(col), F.struct("first", "leave", "arrive", "present").alias(side)),
+                             [*keys, col], "left")
+        own = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(node).alias("_node"))
+        stays = F.lit(self_ok) & (F.col(old) == F.col(new))
+        gone = ~F.col("_o.present") & ~F.coalesce(F.col("_o.arrive") < own, F.lit(False))
+        taken = F.col("_n.present") & ~F.coalesce(F.col("_n.leave") < own, F.lit(False)) & ~stays
+        turn = (F.col("_o.first._node") == F.col(node)) & (F.col("_n.first._node") == F.col(node))
+        fits = F.col("_o.present") & (~F.col("_n.present") | stays)
+        ready = (lead.withColumn("accepted", turn & fits).where(turn | gone | taken)
+                 .select(*base, "accepted").checkpoint(eager=True))
         if ready.isEmpty():
             raise RuntimeError("no move could be decided; order values must be unique")
         decided.append(ready.select(node, "accepted"))

@@ -6,6 +6,7 @@ from random import Random
 import duckdb
 import pytest
 
+from boxyard.operators import chains
 from boxyard.plans import box_changes, capacity, intake, renames
 from tests import box_change_model, rename_model, sequential_model
 from tests.compare import data_dir
@@ -125,3 +126,15 @@ def test_wearer_conflicts_match_sequential_replay(spark, tmp_path):
     expected = {(b["wearer"], i, worn[b["wearer"]], before[b["wearer"]]) for i, b in state.items() if worn[b["wearer"]] > 1}
     assert {tuple(r) for r in box_changes.wearer_conflicts_after_changes(spark, folder).collect()} == expected
     assert expected
+
+
+def test_many_failing_moves_on_one_key_take_few_rounds(spark, monkeypatch):
+    moves = [(i, "A", "B") for i in range(1000)] + [(1000, "B", "C")] + [(i, f"K{i}", "C") for i in range(1001, 1400)]
+    frame = spark.createDataFrame([(*m, True) for m in moves], "at int, old_key string, new_key string, ok boolean")
+    present = spark.createDataFrame([("A",), *[(m[1],) for m in moves[1001:]]], "key string")
+    rounds = []
+    events = chains.key_events
+    monkeypatch.setattr(chains, "key_events", lambda *a, **k: rounds.append(1) or events(*a, **k))
+    decided = chains.decide_moves(frame, present, [], ["at"], "at", "ok")
+    assert {r["at"] for r in decided.where("accepted").collect()} == {0, 1000}
+    assert decided.count() == len(moves) and len(rounds) <= 5
