@@ -43,13 +43,18 @@ def worker_facts(worker: DataFrame) -> DataFrame:
 
 
 def with_worker_facts(batch: DataFrame, worker: DataFrame) -> DataFrame:
-    """Add known_*, and has_r / has_o for collector and organizer, by three equi-joins on name."""
+    """Add known_*, and has_r / has_o for collector and organizer, by three equi-joins on name.
+
+    Rows without a name (most have no wearer) join on a key of their own that no worker has, so that they
+    don't meet in one task.
+    """
     facts = worker_facts(worker)
     out = batch
+    nobody = F.concat(F.lit("\0"), F.xxhash64(*batch.columns).cast("string"))
     for c in WORKER_COLS:
-        f = facts.select(F.col("name").alias(c), F.lit(True).alias(f"known_{c}"),
+        f = facts.select(F.col("name").alias("_name"), F.lit(True).alias(f"known_{c}"),
                          F.col("has_r").alias(f"{c}_has_r"), F.col("has_o").alias(f"{c}_has_o"))
-        out = out.join(f, c, "left")
+        out = out.withColumn("_name", F.coalesce(c, nobody)).join(f, "_name", "left").drop("_name")
     return out
 
 

@@ -26,12 +26,18 @@ def read_feed_stream(spark: SparkSession, source_dir: str, table: str, files_per
             .parquet(source_dir))
 
 
-def batch_writer(out_dir: str, split: Callable[[DataFrame], dict[str, DataFrame]], partition_by=()):
-    """A foreachBatch function writing each named part to ``<out_dir>/<part>/batch=<id>``."""
+def batch_writer(out_dir: str, split: Callable[[DataFrame], dict[str, DataFrame]], keep: bool = False):
+    """A foreachBatch function writing each named part to ``<out_dir>/<part>/batch=<id>``.
+
+    With ``keep`` the micro-batch is held while its parts are written, so that several parts work it out once.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
+        if keep:
+            df.persist()
         for name, part in split(df).items():
-            part.write.mode("overwrite").partitionBy(*partition_by).parquet(
-                os.path.join(out_dir, name, f"batch={batch_id}"))
+            part.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch={batch_id}"))
+        if keep:
+            df.unpersist()
     return write
 
 

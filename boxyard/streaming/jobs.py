@@ -7,8 +7,9 @@ a job neither loses nor repeats input:
 * ``ingest_registrations`` keeps each seq once (its earliest-received copy,
   held in streaming state) and splits rows into those passing every row
   rule and a quarantine;
-* ``violation_counts`` counts those seqs per (hour of arrival, rule);
-* ``daily_collector_intake`` counts them per (found date, collector);
+* ``violation_counts`` counts those seqs per (hour of arrival, rule), and
+  ``daily_collector_intake`` per (found date, collector), both by adding up
+  what each micro-batch changes;
 * ``upsert_changes`` keeps the latest change per (box, column) by
   ``(changed_at, change_id)`` in streaming state, whatever the arrival
   order, and overlays those values on the box table.
@@ -18,81 +19,104 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from boxyard.functions.text import parse_iso_date
 from boxyard.plans.feeds import overlay_latest
 from boxyard.plans.intake import as_box_rows, broken_row_rules
-from boxyard.sources.schema import BOX_COLUMNS
+from boxyard.sources.schema import BOX_COLUMNS, nullable_schema
 from boxyard.streaming.common import batch_writer, read_feed_stream, run_available
 
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def _read(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, part))
 
 
-def _track_registrations(spark: SparkSession, source_dir: str, worker: DataFrame | None, out_dir: str,
-                         checkpoint: str, files_per_batch: int) -> DataFrame:
-    """Run the registration stream, keeping per seq its earliest-received copy in state.
+def _first_copies(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a seq's earliest-received copy; emit it when it is set, and take back the one that it replaces."""
+    held = state.get if state.exists else None
+    best = min(tuple(row) for batch in batches for row in batch[["received", "row"]].itertuples(index=False))
+    if held is None or best[0] < held[0]:
+        state.update(best)
+        news = [(*key, best[1], 1)] + ([(*key, held[1], -1)] if held else [])
+        yield pd.DataFrame(news, columns=["seq", "row", "change"])
 
-    Each micro-batch writes the seqs whose earliest copy it set or confirmed,
-    with the row rules they break when ``worker`` is given, in one write
-    partitioned by ``passed`` (the quarantine is ``passed=false``).  Returns,
-    over everything written so far, one record per seq: its earliest copy
-    with ``rules``.
-    """
-    stream = read_feed_stream(spark, source_dir, "box_batch", files_per_batch)
-    others = [c for c in stream.columns if c not in ("seq", "received_at")]
-    first = (stream.groupBy("seq").agg(F.min(F.struct("received_at", *others)).alias("first"))
-             .select("seq", "first.*"))
 
-    def split(df: DataFrame):
-        if worker is None:
-            rows = df.withColumn("rules", F.array().cast("array<string>"))
-        else:
-            rows = broken_row_rules(df, worker)
-        return {"records": rows.withColumn("passed", F.size("rules") == 0)}
+def _registration_changes(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+    """The registration stream as changes: ``change`` is 1 for a seq's copy that counts, -1 for one that no longer does.
 
-    run_available(first, checkpoint, batch_writer(out_dir, split, partition_by=["passed"]), output_mode="update")
-    recs = _read(spark, out_dir, "records")
-    cols = [c for c in recs.columns if c not in ("seq", "received_at", "batch", "passed")]
-    return (recs.groupBy("seq").agg(F.min(F.struct("received_at", *cols)).alias("r"))
-            .select("seq", "r.*"))
+    Only the earliest-received copy of a seq counts.  Streams deliver in order of receipt but for latecomers,
+    so nearly every seq gives one row, ever; a re-sent copy gives none.
+    """
+    stream = read_feed_stream(spark, source_dir, "box_batch", files_per_batch)
+    columns = [c for c in stream.columns if c != "seq"]
+    # Receipt as text of fixed width orders like the time itself; a missing one comes first.
+    received = F.coalesce(F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(""))
+    packed = stream.select("seq", received.alias("received"), F.to_json(F.struct(*columns), EXACT_TIMES).alias("row"))
+    changes = packed.groupBy("seq").applyInPandasWithState(
+        _first_copies, "seq bigint, row string, change int", "received string, row string", "append", GroupStateTimeout.NoTimeout)
+    fields = nullable_schema("box_batch")
+    row = F.from_json("row", T.StructType([fields[c] for c in columns]), EXACT_TIMES)
+    return changes.select("seq", row.alias("row"), "change").select("seq", "row.*", "change")
 
 
 def ingest_registrations(spark: SparkSession, source_dir: str, worker: DataFrame, out_dir: str,
                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Ingest registrations once per seq; failing rows are kept apart as the quarantine.
+    """Ingest registrations once per seq and return the accepted rows so far (``seq`` and the box columns).
 
-    A seq is judged on its earliest-received copy; returns the accepted rows
-    (``seq`` and the box columns, found_date parsed).
+    Each micro-batch appends its new rows to ``accepted`` or, with the rules they break, to ``quarantine``; copies
+    that are sent again add nothing.  Should a copy arrive that was received before the one ingested, it takes
+    its place, and the former one is listed in ``withdrawn``, which stays small and is taken off when reading.
     """
-    recs = _track_registrations(spark, source_dir, worker, out_dir, checkpoint, files_per_batch)
-    return as_box_rows(recs.where(F.size("rules") == 0), keep=("seq",))
+    def split(changes: DataFrame) -> dict[str, DataFrame]:
+        rows = broken_row_rules(changes.where("change = 1"), worker)
+        return {"accepted": as_box_rows(rows.where(F.size("rules") == 0), keep=("seq", "received_at")),
+                "quarantine": rows.where(F.size("rules") > 0).select("seq", "received_at", "rules"),
+                "withdrawn": changes.where("change = -1").select("seq", "received_at")}
+
+    run_available(_registration_changes(spark, source_dir, files_per_batch), checkpoint, batch_writer(out_dir, split, keep=True))
+    accepted = _read(spark, out_dir, "accepted").join(_read(spark, out_dir, "withdrawn"), ["seq", "received_at"], "left_anti")
+    return accepted.drop("received_at", "batch")
 
 
 def violation_counts(spark: SparkSession, source_dir: str, worker: DataFrame, out_dir: str,
                      checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Distinct seqs breaking each row rule, per hour of the seq's earliest arrival.
 
-    The earliest copy per seq is streaming state, so a late copy neither
-    counts twice nor moves a seq to a later hour, and late rows update the
-    hour they belong to.
+    Each micro-batch writes by how much it changes the counts, so late rows reach the hour they belong to and
+    the result adds up a few rows for each batch, never the registrations again.
     """
-    recs = _track_registrations(spark, source_dir, worker, out_dir, checkpoint, files_per_batch)
-    hits = recs.select("seq", F.date_trunc("hour", "received_at").alias("hour"), F.explode("rules").alias("rule"))
-    return hits.groupBy("hour", "rule").agg(F.count(F.lit(1)).alias("rows"))
+    def split(changes: DataFrame) -> dict[str, DataFrame]:
+        hits = broken_row_rules(changes, worker).select(
+            F.date_trunc("hour", "received_at").alias("hour"), F.explode("rules").alias("rule"), "change")
+        return {"counts": hits.groupBy("hour", "rule").agg(F.sum("change").alias("rows"))}
+
+    run_available(_registration_changes(spark, source_dir, files_per_batch), checkpoint, batch_writer(out_dir, split))
+    return _total(_read(spark, out_dir, "counts"), ["hour", "rule"], "rows")
 
 
 def daily_collector_intake(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                            files_per_batch: int = 1) -> DataFrame:
     """Count of distinct seqs per (found date, collector), valid ISO dates only, earliest copy per seq."""
-    recs = _track_registrations(spark, source_dir, None, out_dir, checkpoint, files_per_batch)
-    rows = recs.select(parse_iso_date(F.col("found_date")).alias("found_date"), "collector")
-    return rows.where(F.col("found_date").isNotNull()).groupBy("found_date", "collector").agg(
-        F.count(F.lit(1)).alias("boxes"))
+    def split(changes: DataFrame) -> dict[str, DataFrame]:
+        rows = changes.select(parse_iso_date(F.col("found_date")).alias("found_date"), "collector", "change")
+        return {"counts": rows.where("found_date IS NOT NULL").groupBy("found_date", "collector").agg(F.sum("change").alias("boxes"))}
+
+    run_available(_registration_changes(spark, source_dir, files_per_batch), checkpoint, batch_writer(out_dir, split))
+    return _total(_read(spark, out_dir, "counts"), ["found_date", "collector"], "boxes")
+
+
+def _total(changes: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Counts from all their changes; those that came back to zero are left out."""
+    return changes.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) > 0)
 
 
 def upsert_changes(spark: SparkSession, source_dir: str, box: DataFrame, out_dir: str, checkpoint: str,

@@ -30,6 +30,8 @@ def test_registration_stream_survives_restart_and_resends(spark, tmp_path):
     again = jobs.ingest_registrations(spark, os.path.join(src, "*"), worker, out, ckpt)
     got = {r.seq: r.depth for r in again.collect()}
     assert got == {1: 10, 3: 10, 4: 10}
+    assert sorted(r.seq for r in spark.read.parquet(f"{out}/accepted").collect()) == [1, 3, 4]
+    assert sorted(r.seq for r in spark.read.parquet(f"{out}/quarantine").collect()) == [2, 5]
     counts = jobs.violation_counts(spark, os.path.join(src, "*"), worker, str(tmp_path / "vout"), str(tmp_path / "vck"))
     assert sorted((r.hour.hour, r.rule, r.rows) for r in counts.collect()) == [(1, "unknown_worker", 1), (5, "bad_date", 1)]
 
@@ -50,7 +52,7 @@ def test_change_upsert_takes_latest_by_change_time(spark, tmp_path):
 def test_batch_folder_left_by_a_killed_write_is_replaced(spark, tmp_path):
     worker = spark.createDataFrame([("Col", "R"), ("Org", "O")], nullable_schema("worker"))
     src, out, ckpt = (str(tmp_path / p) for p in ("src", "out", "ckpt"))
-    os.makedirs(os.path.join(out, "records", "batch=0", "_temporary"))
+    os.makedirs(os.path.join(out, "accepted", "batch=0", "_temporary"))
     _land(spark, [_reg(1, "N1", datetime(2017, 1, 2))], "box_batch", os.path.join(src, "f1"))
     got = jobs.ingest_registrations(spark, os.path.join(src, "*"), worker, out, ckpt)
     assert [r.seq for r in got.collect()] == [1]
@@ -61,6 +63,23 @@ def test_batch_folder_left_by_a_killed_write_is_replaced(spark, tmp_path):
     assert [r.seq for r in got.collect()] == [1]
 
 
+def test_copy_received_earlier_takes_the_place_of_one_read_before(spark, tmp_path):
+    worker = spark.createDataFrame([("Col", "R"), ("Org", "O")], nullable_schema("worker"))
+    src = str(tmp_path / "src")
+    files = [[_reg(1, "N1", datetime(2017, 1, 3, 5), depth=-1), _reg(2, "N2", datetime(2017, 1, 3))],
+             [_reg(1, "N1", datetime(2017, 1, 2, 1, 0, 0, 7), depth=20, date_text="2016-01-02"), _reg(2, "N2", datetime(2017, 1, 4), depth=99)]]
+    jobs_of = {"boxes": lambda *a: jobs.ingest_registrations(spark, src + "/*", worker, *a),
+               "broken": lambda *a: jobs.violation_counts(spark, src + "/*", worker, *a),
+               "daily": lambda *a: jobs.daily_collector_intake(spark, src + "/*", *a)}
+    for i, rows in enumerate(files):
+        _land(spark, rows, "box_batch", os.path.join(src, f"f{i}"))
+        got = {n: sorted(map(tuple, run(str(tmp_path / n / "out"), str(tmp_path / n / "ck")).collect())) for n, run in jobs_of.items()}
+        if i == 0:
+            assert [r[0] for r in got["boxes"]] == [2] and [r[1:] for r in got["broken"]] == [("negative", 1)]
+    assert [(r[0], r[4]) for r in got["boxes"]] == [(1, 20), (2, 10)]
+    assert got["broken"] == [] and [(str(r[0]), r[2]) for r in got["daily"]] == [("2016-01-01", 1), ("2016-01-02", 1)]
+
+
 def test_folding_covers_letters_of_all_scripts(spark):
     from boxyard.functions.text import fold_case_accents, parse_plain_int
     rows = spark.createDataFrame([("Ἄ", "5\n"), ("が", "5"), ("É", "x")], "name string, number string")
