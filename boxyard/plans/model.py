@@ -1,7 +1,6 @@
 """Wear outcome model: will a newly registered box be worn rather than stored?
 
-Boxes already placed (worn or stored) are the training rows, labelled worn
-when they have a wearer.  Features are the dimensions, the volume, the
+Boxes of earlier years, whose outcome is known, are the training rows.  Features are the dimensions, the volume, the
 normalised place and the crew (collector, organizer), hashed into a fixed
 width vector so the feature space does not grow with the number of workers
 or places.  A class-weighted logistic regression is trained with Spark ML,
@@ -22,8 +21,8 @@ from boxyard.functions.text import normalize_place
 from boxyard.plans.intake import one_per_seq
 from boxyard.sources.tables import load
 
-# Slots for places and crew; dimensions have features of their own.
-NUM_FEATURES = 1 << 18
+# Slots for places and crew; dimensions have features of their own.  Fitting time grows with the width.
+NUM_FEATURES = 1 << 14
 CATEGORICAL = ["place", "collector", "organizer"]
 NUMERIC = ["depth", "height", "width", "log_volume"]
 
@@ -38,13 +37,10 @@ def box_features(df: DataFrame) -> DataFrame:
                      F.coalesce(normalize_place(F.col("found_place")), F.lit("")).alias("place"))
 
 
-def training_rows(box: DataFrame, box_storage: DataFrame) -> DataFrame:
-    """Placed boxes with ``label`` 1.0 when worn, 0.0 when only stored, and balancing weights."""
-    boxes = box.select("box_id", "found_place", "depth", "height", "width", "collector", "organizer",
-                       "wearer").dropDuplicates(["box_id"])
-    stored = box_storage.select("box_id").distinct().withColumn("stored", F.lit(True))
-    rows = boxes.join(stored, "box_id", "left").where(F.col("wearer").isNotNull() | F.col("stored").isNotNull())
-    rows = box_features(rows).withColumn("label", F.col("wearer").isNotNull().cast("double"))
+def training_rows(past_box: DataFrame) -> DataFrame:
+    """Past boxes with ``label`` 1.0 when worn, 0.0 when stored, and balancing weights; unknown outcomes are left out."""
+    rows = box_features(past_box.where(F.col("worn").isNotNull()).dropDuplicates(["past_id"]))
+    rows = rows.withColumn("label", F.col("worn").cast("double"))
     share = rows.agg(F.avg("label").alias("_p"))
     rows = rows.crossJoin(F.broadcast(share))
     w = F.when(F.col("label") == 1.0, 0.5 / F.col("_p")).otherwise(0.5 / (1 - F.col("_p")))
@@ -67,7 +63,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def wear_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per registration seq: the predicted probability that the box ends up worn, and the call."""
     t = load(spark, folder)
-    model = fit(training_rows(t.box, t.box_storage))
+    model = fit(training_rows(t.past_box))
     batch = one_per_seq(t.box_batch).select("seq", "box_id", "found_place", "depth", "height", "width",
                                              "collector", "organizer")
     scored = score(model, batch)

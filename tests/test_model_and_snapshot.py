@@ -14,18 +14,14 @@ from tests.compare import data_dir
 
 def test_wear_model_learns_a_planted_rule(spark):
     rng = random.Random(3)
-    rows, stored = [], []
+    rows = []
     for i in range(4000):
         depth = rng.randrange(5, 150, 5)
         worn = depth > 100 if rng.random() < 0.95 else depth <= 100
-        bid = f"B{i:05d}"
-        rows.append((bid, f"Yard {i % 9}", date(2015, 1, 1), depth, 20, 30, f"C{i % 13}", f"O{i % 7}",
-                     f"W{i}" if worn else None))
-        if not worn:
-            stored.append((bid, i % 40, i // 40))
-    box = spark.createDataFrame(rows, nullable_schema("box"))
-    bs = spark.createDataFrame(stored, nullable_schema("box_storage"))
-    data = model.training_rows(box, bs)
+        rows.append((i, f"Yard {i % 9}", date(2011, 1, 1), depth, 20, 30, f"C{i % 13}", f"O{i % 7}", worn))
+    rows += rows[:50] + [(5000, None, date(2011, 1, 1), -5, 20, 30, "C1", "O1", None)]
+    data = model.training_rows(spark.createDataFrame(rows, nullable_schema("past_box")))
+    assert data.count() == 4000
     train, test = data.randomSplit([0.75, 0.25], seed=11)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.fit(train).transform(test))
     assert auc > 0.9
