@@ -22,6 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,9 +170,24 @@ def _subtrees(batches: Iterator[pa.RecordBatch], window: int, prefix: int) -> It
         yield from marked(pa.Table.from_batches(waiting))
 
 
+def _without(texts: Texts, words: Words, removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and bounds of the texts without the removed words and the white space between two of them."""
+    goes_on = np.append(removed[:-1] & removed[1:], False)
+    inner = words.first[(words.first > 0) & (words.first < len(removed))]
+    goes_on[inner - 1] = False
+    first, last = removed.copy(), removed & ~goes_on
+    first[1:] &= ~goes_on[:-1]
+    change = np.zeros(len(texts.data) + 1, np.int8)
+    change[words.starts[first]] += 1
+    change[words.ends[last]] -= 1
+    kept = np.cumsum(change[:-1], dtype=np.int8) == 0
+    return texts.data[kept], np.concatenate([[0], np.cumsum(kept)])[texts.bounds]
+
+
 def _cleaned(batches: Iterator[pa.RecordBatch], names: list[str], window: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words = Words.of(Texts.of(batch.column("text")))
+        texts = Texts.of(batch.column("text"))
+        words = Words.of(texts)
         counts = words.counts
         marks = np.zeros(len(words.starts) + 1, np.int64)
         held = batch.column("marks")
@@ -187,22 +203,22 @@ def _cleaned(batches: Iterator[pa.RecordBatch], names: list[str], window: int) -
         removed = np.cumsum(marks)[:-1] > 0
         copied = batch.column("copied").fill_null(False).to_numpy(zero_copy_only=False) & (counts >= window)
         removed |= np.repeat(copied, counts)
-        kept = np.concatenate([[0], np.cumsum(~removed)])[words.first]
-        data, at = words.joined(~removed)
-        raw = data.tobytes()
-        text = [raw[a : b - 1] if b > a else b"" for a, b in zip(at[kept[:-1]].tolist(), at[kept[1:]].tolist())]
+        gone = np.diff(np.concatenate([[0], np.cumsum(removed)])[words.first])
+        data, bounds = _without(texts, words, removed)
+        text = pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
         columns = {n: batch.column(n) for n in names} | {
-            "text": pa.array(text, pa.binary()).cast(pa.string()), "n_words": pa.array(counts, pa.int64()),
-            "n_removed": pa.array(counts - np.diff(kept), pa.int64())}
+            "text": pc.if_else(batch.column("text").is_valid(), text.cast(pa.string()), pa.scalar(None, pa.string())),
+            "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(gone, pa.int64())}
         yield pa.record_batch(columns)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, prefix: int = PREFIX, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Documents with every word removed that a repeated window of ``window`` words covers.
 
-    ``docs`` needs ``doc_id`` and ``text``.  All other columns pass through; ``text`` holds the kept words
-    joined by one space, and ``n_words`` and ``n_removed`` are added (columns of those names are replaced).
-    A null text counts as empty; a text shorter than the window is never cut.  Repeated rows are copies of
+    ``docs`` needs ``doc_id`` and ``text``.  All other columns pass through; ``n_words`` and ``n_removed`` are
+    added (columns of those names are replaced).  A passage is cut from its first word to its last, and all
+    around it stays as it was, line breaks and indentation too; a text that loses nothing is returned unchanged.
+    A null text has no words; a text shorter than the window is never cut.  Repeated rows are copies of
     one another, so they lose every window.  An empty table gives an empty table.
     """
     if not prefix <= window <= prefix + 62:
@@ -248,6 +264,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, prefix: int = PREFIX, grou
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how many of its words lie in repeated 35-word passages, and a digest of what is left."""
+    """Per document, how many of its words lie in repeated 35-word passages, and a digest of the words left, joined by one space."""
     cleaned = remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -109,12 +109,11 @@ class Words:
         np.cumprod(back, out=back)
         return mix((total[self.ends] - total[self.starts]) * back[self.starts])
 
-    def joined(self, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of the kept words, each followed by one space, and where each word starts in them (with the end)."""
-        starts, ends = (self.starts, self.ends) if keep is None else (self.starts[keep], self.ends[keep])
-        sizes = ends - starts + 1
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of the words, each followed by one space, and where each word starts in them (with the end)."""
+        sizes = self.ends - self.starts + 1
         at = np.concatenate([[0], np.cumsum(sizes)])
-        source = np.repeat(starts - at[:-1], sizes) + np.arange(at[-1])
+        source = np.repeat(self.starts - at[:-1], sizes) + np.arange(at[-1])
         out = np.take(self.data, source, mode="clip") if len(source) else np.zeros(0, np.uint8)
         out[at[1:] - 1] = 32
         return out, at

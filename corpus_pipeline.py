@@ -37,7 +37,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that also stand elsewhere."""
-    return remove_repeats(docs).withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
+    length = F.char_length(F.coalesce("text", F.lit(""))).cast("bigint")
+    return remove_repeats(docs).withColumn("n_chars", length).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,19 +29,36 @@ ODD = [(None, "no id"), (1, None), (2, ""), (3, " \n\t"), (4, "same same " * 200
        (10, "É don't <|endoftext|> é, Σας 12ab 'S ok!!!"), (11, "copy of a text"), (11, "copy of a text"), (12, prose(34))]
 
 
+def without(text, gone):
+    """The text without the words of these numbers and the white space between two of them."""
+    spans = [m.span() for m in WORD.finditer(text or "")]
+    for i in sorted(gone, reverse=True):
+        text = text[: spans[i][0]] + text[spans[i + 1][0] if i + 1 in gone else spans[i][1] :]
+    return text
+
+
 @pytest.mark.parametrize("group_rows", [100_000, 1])
 def test_words_in_repeated_windows_are_removed(documents, group_rows):
-    words = [WORD.findall(t or "") for _, t in ODD]
+    rows = ODD + [(13, "def f():\n\n\treturn  1\r\n"), (14, f"\n  {prose(50)}\n\n    {SHARED}\n\t{prose(5)} \n")]
+    words = [WORD.findall(t or "") for _, t in rows]
     seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
-    want = []
-    for (key, _), own in zip(ODD, words):
+    want, joined = [], []
+    for (key, text), own in zip(rows, words):
         gone = {j for i in range(len(own) - 34) if seen[tuple(own[i : i + 35])] > 1 for j in range(i, i + 35)}
-        want.append((key, " ".join(w for i, w in enumerate(own) if i not in gone), len(own), len(gone)))
-    got = repeats.remove_repeats(documents(ODD), group_rows=group_rows)
-    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in got.select("doc_id", "text", "n_words", "n_removed").collect())
+        want.append((key, without(text, gone), len(own), len(gone)))
+        joined.append(" ".join(w for i, w in enumerate(own) if i not in gone))
+    got = repeats.remove_repeats(documents(rows), group_rows=group_rows).select("doc_id", "text", "n_words", "n_removed").collect()
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in got)
+    assert sorted(joined) == sorted(" ".join(WORD.findall(r.text or "")) for r in got)
     assert repeats.remove_repeats(documents([])).count() == 0
 
 
+def test_digests_of_kept_words_ignore_white_space(spark, documents, tmp_path):
+    documents([(1, " a\tb\r\n\n c\u00a0d "), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.kept_sha256 for r in repeats.repeated_passages(spark, str(tmp_path)).collect()}
+    assert got == {1: hashlib.sha256("a b c\u00a0d".encode()).hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
 def fingerprint(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]), 42) for i in range(max(len(words) - 2, 1))] if words else []
