@@ -2,7 +2,8 @@
 
 Each document is cut into overlapping passages, and each passage is a query against an inverted index of the
 items.  Scores are BM25, divided by the score that an item gives itself, so 1 means that the passage holds all
-of the item's words.  The index keeps, for every term and block of items, the largest score the term can add
+of the item's words.  Terms are weighed by their frequency in all items, so scores don't depend on how many indexes
+the items take.  The index keeps, for every term and block of items, the largest score the term can add
 (block-max WAND): a passage looks into a block only if the bounds of the terms they share reach the threshold.
 Frequent terms that together stay below the threshold can't bring an item over it alone, so they have no
 postings of their own and count as one bound per block; most passages then touch no posting at all.
@@ -14,6 +15,7 @@ item's question and its answer.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxyard.llm.texts import LOWER, Texts, Words, bound_batches, gram_hashes, read, slices
+from boxyard.llm.texts import LOWER, Texts, Words, bound_batches, gram_hashes, read, slices, stored
 
 # Text of the items in one index, which every executor holds; more items take more indexes, one pass each.
 INDEX_BYTES = 16 << 20
@@ -50,28 +52,69 @@ def _grams(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(gram_hashes(words, min(size, max(len(words), 1))))
 
 
+@dataclass
+class Statistics:
+    """What scores need to know of all items, in whatever index they stand."""
+
+    items: int
+    mean_length: float
+    longest: int
+    # Only terms of more than one item are listed, in order.
+    terms: np.ndarray
+    counts: np.ndarray
+
+    def frequency(self, terms: np.ndarray) -> np.ndarray:
+        """In how many items each term stands."""
+        out = np.ones(len(terms), np.int64)
+        if len(self.terms):
+            at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+            out = np.where(self.terms[at] == terms, self.counts[at], out)
+        return out
+
+
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of words and distinct terms of each item."""
+    for batch in slices(batches, "question"):
+        parts = [plain_words(Texts.of(batch.column(name))) for name in ("question", "answer")]
+        hashes = [part.hashes() for part in parts]
+        terms = [np.unique(np.concatenate([h[p.first[i] : p.first[i + 1]] for p, h in zip(parts, hashes)])).view(np.int64)
+                 for i in range(batch.num_rows)]
+        yield pa.record_batch({"length": pa.array(parts[0].counts + parts[1].counts, pa.int64()),
+                               "terms": pa.array(terms, pa.list_(pa.int64()))})
+
+
+def item_statistics(items: DataFrame) -> Statistics:
+    """Counts over all items that have words."""
+    terms = stored(items.select("question", "answer").mapInArrow(_terms, "length bigint, terms array<bigint>"), "terms")
+    total = terms.where("length > 0").agg(F.count("*").alias("n"), F.avg("length").alias("mean"), F.max("length").alias("longest")).first()
+    shared = (terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).where("n > 1")).toArrow()
+    term, count = shared["term"].to_numpy().view(np.uint64), shared["n"].to_numpy()
+    order = np.argsort(term)
+    return Statistics(total.n, total.mean or 1.0, total.longest or 1, term[order], count[order])
+
+
 class ItemIndex:
     """Benchmark items by term, with the bounds that let passages skip blocks of items."""
 
-    def __init__(self, items: list[tuple[int, str, str]], threshold: float):
+    def __init__(self, items: list[tuple[int, str, str]], threshold: float, known: Statistics):
         words = [[p.hashes() for p in (plain_words(Texts.of(pa.array([t], pa.string()))) for t in i[1:])] for i in items]
         held = [k for k, (q, a) in enumerate(words) if len(q) + len(a)]
         self.ids = [items[k][0] for k in held]
         self.question, self.answer = [words[k][0] for k in held], [words[k][1] for k in held]
         self.threshold = threshold
         whole = [np.concatenate([q, a]) for q, a in zip(self.question, self.answer)]
-        self.longest = max(map(len, whole), default=1)
+        self.longest = known.longest
         item = np.repeat(np.arange(len(whole)), [len(w) for w in whole])
         self.terms, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *whole]), return_inverse=True)
         # Postings by item, then by falling frequency of the term.
         key, often = np.unique(item * max(len(self.terms), 1) + term, return_counts=True)
         item, term = np.divmod(key, max(len(self.terms), 1))
-        frequency = np.bincount(term, minlength=len(self.terms))
+        frequency = known.frequency(self.terms)
         order = np.lexsort((term, -frequency[term], item))
         item, term, often = item[order], term[order], often[order]
         length = np.array([len(w) for w in whole] or [1])
-        rarity = np.log1p((len(whole) - frequency + 0.5) / (frequency + 0.5))[term]
-        gain = rarity * often * (K1 + 1) / (often + K1 * (1 - B + B * length[item] / length.mean()))
+        rarity = np.log1p((known.items - frequency + 0.5) / (frequency + 0.5))[term]
+        gain = rarity * often * (K1 + 1) / (often + K1 * (1 - B + B * length[item] / known.mean_length))
         self.gain = gain / np.bincount(item, gain, minlength=len(whole))[item] if len(gain) else gain
         self.term, self.first = term, np.searchsorted(item, np.arange(len(whole) + 1))
         total = np.cumsum(self.gain) - np.concatenate([[0], np.cumsum(self.gain)])[self.first[item]]
@@ -142,14 +185,15 @@ def _found(batches: Iterator[pa.RecordBatch], index: Broadcast, shingle: int, ov
 
 
 def _indexes(items: DataFrame, threshold: float) -> Iterator[ItemIndex]:
+    known = item_statistics(items)
     held, size = [], 0
     for row in items.select(F.col("item_id").cast("bigint"), "question", "answer").toLocalIterator():
         held.append((row[0], row[1] or "", row[2] or ""))
         size += len(held[-1][1]) + len(held[-1][2])
         if size >= INDEX_BYTES:
-            yield ItemIndex(held, threshold)
+            yield ItemIndex(held, threshold, known)
             held, size = [], 0
-    yield ItemIndex(held, threshold)
+    yield ItemIndex(held, threshold, known)
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0.7, shingle: int = 5,

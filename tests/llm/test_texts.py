@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from boxyard.llm import chunked_bpe, near_copies, quality, repeats, token_files
+from boxyard.llm import chunked_bpe, decontamination, near_copies, quality, repeats, token_files
 from boxyard.llm.components import components
 from boxyard.llm.decontamination import find_benchmark_items
 from boxyard.llm.encoder import tokenizer_path
@@ -141,3 +141,16 @@ def test_benchmark_items_are_found(spark, documents):
     got = [(r.doc_id, r.item_id) for r in find_benchmark_items(documents(docs + ODD), frame).collect()]
     assert sorted(got) == [(1, 3), (4, 3), (4, 3)]
     assert find_benchmark_items(documents(docs), frame.where("false")).count() == 0
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, documents, monkeypatch):
+    common = prose(12)
+    items = [(i, f"{common} {prose(10 + i)}" if i % 3 else prose(20 + 4 * i), prose(4)) for i in range(30)] + [(50, None, "")]
+    frame = spark.createDataFrame(items, "item_id bigint, question string, answer string").coalesce(1)
+    docs = documents([(i, f"{prose(100)} {' '.join(q.split()[2:])} {a} {prose(50)}") for i, q, a in items[:30]])
+    found = []
+    for size in (16 << 20, 500):
+        monkeypatch.setattr(decontamination, "INDEX_BYTES", size)
+        rows = find_benchmark_items(docs, frame, threshold=0.5, overlap=0.5).collect()
+        found.append(sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in rows))
+    assert found[0] == found[1] and len(found[0]) >= 30 and min(s for _, _, s in found[0]) < 1
