@@ -5,7 +5,8 @@ labels of consecutive lines.  Forward-backward gives each line's probability of
 score is their mean weighted by line length, calibrated on the training documents.
 
 Documents carry one label, not one for each line, so training gives every line its document's label.  The
-model is small (some sixty weights) and is fitted on a bounded sample.
+model is small (some sixty weights) and is fitted on a bounded sample of whole documents.  Only if these have too
+many lines do the longest give fewer, spread evenly from their first line to their last.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxyard.llm.texts import Texts, Words, bound_batches, read, slices
+from boxyard.llm.texts import Texts, Words, bound_batches, read, slices, stored
 
-# Training takes at most so many labelled documents, chosen by a hash of their ids, and so many lines of each.
+# Training takes at most so many labelled documents, chosen by a hash of their ids, and so many lines in all.
 TRAINING_DOCUMENTS = 4000
-TRAINING_LINES = 64
+TRAINING_LINES = 256_000
+# Training cuts longer documents into chains of so many lines, which are worked on side by side.
+CHAIN_LINES = 64
 
 _KINDS = 7
 UPPER, LETTER, DIGIT, STOP, SYMBOL, SPACE, OTHER = range(_KINDS)
@@ -155,13 +158,14 @@ def fit(features: np.ndarray, length: np.ndarray, first: np.ndarray, good: np.nd
     size = np.maximum(length, 1).astype(float)
     labels, weight = np.repeat(good, sizes), np.repeat(each / np.add.reduceat(size, first[:-1]), sizes) * size
     width = features.shape[1]
+    chains = np.concatenate([*(np.arange(a, b, CHAIN_LINES) for a, b in zip(first[:-1], first[1:])), first[-1:]])
     moves = np.zeros((2, 2))
     for label in (0, 1):
         moves[label, label] = (each * (sizes - 1) / sizes)[good == label].sum()
 
     def gradient(value: np.ndarray) -> np.ndarray:
         pair = value[width:].reshape(2, 2)
-        chance, joint = marginals(np.stack([np.zeros(len(features)), features @ value[:width]], 1), pair, first)
+        chance, joint = marginals(np.stack([np.zeros(len(features)), features @ value[:width]], 1), pair, chains)
         pairs = joint / max(joint.sum(), 1) * moves.sum()
         slope = np.concatenate([features.T @ (weight * (labels - chance[:, 1])), (moves - pairs).ravel()])
         return slope - decay * value
@@ -180,27 +184,39 @@ def fit(features: np.ndarray, length: np.ndarray, first: np.ndarray, good: np.nd
     return field
 
 
+def lines_each(counts: np.ndarray, total: int) -> int:
+    """The most lines that each document may give so that all together give no more than ``total``."""
+    counts = np.sort(counts)
+    shares = (total - np.concatenate([[0], np.cumsum(counts)[:-1]])) // np.arange(len(counts), 0, -1)
+    over = np.flatnonzero(counts > shares)
+    return max(int(shares[over[0]]), 1) if len(over) else int(counts[-1])
+
+
 def _sampled(batches: Iterator[pa.RecordBatch], lines: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         features, length, first = line_features(Texts.of(batch.column("text")))
-        rows = [(features[a : min(b, a + lines)], length[a : min(b, a + lines)]) for a, b in zip(first[:-1], first[1:])]
+        taken = [np.linspace(a, b - 1, min(b - a, lines)).round().astype(int) for a, b in zip(first[:-1], first[1:])]
+        rows = [(features[at], length[at]) for at in taken]
         yield pa.record_batch({"quality": batch.column("quality"),
                                "features": pa.array([x.astype("<f4").tobytes() for x, _ in rows], pa.binary()),
                                "length": pa.array([x.astype("<i8").tobytes() for _, x in rows], pa.binary())})
 
 
 def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS, lines: int = TRAINING_LINES) -> LineField:
-    """Fit the model on at most ``documents`` rows of ``labels(doc_id, quality)``.
+    """Fit the model on at most ``documents`` rows of ``labels(doc_id, quality)`` and ``lines`` lines of their texts.
 
     Labels that are null or belong to no document are left out.  Without any label the model gives 0.5.
     """
     sample = (labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(documents))
     # The sample is bounded by its limit, so the documents needn't be shuffled to meet it.
-    joined = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", "text")
-    rows = joined.mapInArrow(partial(_sampled, lines=lines), "quality int, features binary, length binary").collect()
-    if not rows:
+    joined = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", "text"), "training")
+    feeds = F.char_length("text") - F.char_length(F.translate("text", "\n", ""))
+    counts = joined.select((F.coalesce(feeds, F.lit(0)) + 1).alias("lines")).toArrow()["lines"].to_numpy()
+    if not len(counts):
         return LineField(np.zeros(3 * OWN_FEATURES + 3), np.zeros((2, 2)))
+    each = lines_each(counts.astype(np.int64), lines)
+    rows = joined.mapInArrow(partial(_sampled, lines=each), "quality int, features binary, length binary").collect()
     rows.sort()
     length = [np.frombuffer(r.length, "<i8") for r in rows]
     features = np.concatenate([np.frombuffer(r.features, "<f4") for r in rows]).reshape(-1, 3 * OWN_FEATURES + 3)

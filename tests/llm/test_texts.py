@@ -133,6 +133,16 @@ def test_quality_is_learned_from_lines(spark, documents):
     assert quality.score_quality(documents(ODD), quality.train(documents([]), labels)).first().score == 0.5
 
 
+def test_quality_is_learned_from_whole_texts(spark, documents):
+    start = "\n".join(prose(12) for _ in range(70))
+    good, bad = ("\n".join(prose(12).replace(" ", mark) for _ in range(70)) for mark in (", ", "%%% "))
+    docs = documents([(i, f"{start}\n{bad if i % 2 else good}") for i in range(40)])
+    labels = spark.range(20).selectExpr("id as doc_id", "int(1 - id % 2) as quality")
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, quality.train(docs, labels)).collect()}
+    assert all((scores[i] > 0.5) == (i % 2 == 0) for i in range(20, 40))
+    assert [quality.lines_each(np.array([5, 100, 1]), n) for n in (200, 106, 26, 6, 2)] == [100, 100, 20, 2, 1]
+
+
 def test_benchmark_items_are_found(spark, documents):
     items = [(i, prose(25), prose(6)) for i in range(40)] + [(50, None, ""), (51, "Why?", None)]
     frame = spark.createDataFrame(items, "item_id bigint, question string, answer string")
