@@ -24,6 +24,8 @@ from boxyard.llm.texts import read, stored
 
 TABLES, PROBES = 4, 28
 BLOCK_VECTORS, BLOCK_QUERIES = 1 << 16, 1 << 14
+# Cosines this close may be equal but for rounding; exact ones are worked out for so many pairs at once.
+TIE, PAIRS = 1e-9, 1 << 14
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -80,16 +82,17 @@ def _nearest(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
     unit = held / np.abs(held).max(1, keepdims=True)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     ids, out = vectors["id"].to_numpy(), [empty]
-    for start in range(0, len(asked), 512):
-        part = asked[start : start + 512]
-        rough = part / np.abs(part).max(1, keepdims=True) @ unit.T
-        keep = min(2 * count, len(held))
-        near = np.argpartition(-rough, keep - 1, 1)[:, :keep]
-        row = np.repeat(np.arange(len(part)), keep)
-        near = near.ravel()
-        score = _cosines(part[row], held[near])
+    keep = min(count, len(held))
+    for start in range(0, len(asked), 128):
+        part = asked[start : start + 128]
+        scaled = part / np.abs(part).max(1, keepdims=True)
+        rough = scaled @ unit.T
+        # All that may tie with the last place get an exact score, so that the smaller id wins.
+        least = np.partition(rough, len(held) - keep, 1)[:, len(held) - keep] - TIE * np.linalg.norm(scaled, axis=1)
+        row, near = np.nonzero(rough >= least[:, None])
+        score = np.concatenate([_cosines(part[row[i : i + PAIRS]], held[near[i : i + PAIRS]]) for i in range(0, len(row), PAIRS)])
         order = np.lexsort((ids[near], -score, row))
-        order = order.reshape(len(part), keep)[:, :count].ravel()
+        order = order[np.arange(len(row)) - np.searchsorted(row, row) < keep]
         out.append(pa.table({"query": queries["id"].take(pa.array(start + row[order])), "id": pa.array(ids[near[order]]),
                              "ids": vectors["ids"].take(pa.array(near[order])), "score": pa.array(score[order])}))
     return pa.concat_tables(out).combine_chunks()

@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 
 from boxyard.llm import archives, chat, neighbours, url_reputation
 
@@ -75,3 +76,13 @@ def test_neighbours_with_copies_and_odd_vectors(spark):
     assert hits >= 0.9 * 5 * len(got)
     few = frame.where("vec_id < 3")
     assert neighbours.nearest(few, few).groupBy("query_id").count().where("count = 2").count() == 3
+
+
+def test_smaller_ids_win_among_many_ties():
+    data = np.eye(200, dtype=np.float32)
+    data[:, 0] = 1
+    ids = np.random.default_rng(5).permutation(199)
+    table = lambda keys, rows: pa.table({"id": pa.array(keys), "vector": pa.array(rows.tolist(), pa.list_(pa.float32())),
+                                         "ids": pa.array([[k] for k in keys], pa.list_(pa.int64()))})
+    found = neighbours._nearest(table([500], data[:1]), table(ids, data[1:]), 6)
+    assert found["id"].to_pylist() == [0, 1, 2, 3, 4, 5]
