@@ -18,6 +18,11 @@ from boxyard.llm.texts import read
 
 # (verdict, host, path)
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+# Suffixes of several labels under which anyone can register a domain; every other suffix is the last label.
+SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "ltd.uk", "me.uk", "net.uk", "org.uk", "plc.uk", "com.au", "edu.au", "net.au", "org.au",
+            "co.nz", "net.nz", "org.nz", "co.za", "org.za", "co.jp", "ac.jp", "ne.jp", "or.jp", "co.kr", "or.kr", "co.in", "net.in",
+            "org.in", "com.br", "net.br", "org.br", "com.ar", "com.mx", "com.co", "com.cn", "net.cn", "org.cn", "com.hk", "com.tw",
+            "com.sg", "com.my", "co.id", "co.th", "com.tr", "com.ua", "com.pl", "co.il", "org.il")
 LEAST_GOOD = 0.5
 DEVIATIONS = 1.645
 
@@ -57,13 +62,24 @@ def _shrunk(level: DataFrame, parents: DataFrame | None, key: str, parent: str |
     return level.withColumn("share", F.col("a") / (F.col("a") + F.col("b")))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def with_domain(hosts: DataFrame, suffixes=SUFFIXES) -> DataFrame:
+    """Adds the ``suffix`` of each ``host`` and its registered ``domain``, which has one label more."""
+    labels = F.lit(1)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        known = [s for s in suffixes if s.count(".") + 1 == n]
+        labels = F.when(F.substring_index("host", ".", -n).isin(known), n).otherwise(labels)
+    return (hosts.withColumn("labels", labels).withColumn("domain", F.expr("substring_index(host, '.', -labels - 1)"))
+            .withColumn("suffix", F.expr("substring_index(host, '.', -labels)")).drop("labels"))
+
+
+def host_reputation(outcomes: DataFrame, suffixes=SUFFIXES) -> DataFrame:
     """``(host, n, good, share, low, high)`` from ``outcomes(host, good)``, one row for each labelled page.
 
     ``low`` and ``high`` bound the share of good pages at 95 per cent each.  Null outcomes are left out.
+    ``suffixes`` lists those of several labels.
     """
     hosts = outcomes.where("good is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
-    hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+    hosts = with_domain(hosts, suffixes)
     counts = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     total = hosts.agg(*counts).first()
     overall = (total.good + 1) / (total.n + 2) if total.n else 0.5
@@ -74,7 +90,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return hosts.select("host", "n", "good", "share", (F.col("share") - error).alias("low"), (F.col("share") + error).alias("high"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, least_good: float = LEAST_GOOD) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, least_good: float = LEAST_GOOD,
+               suffixes=SUFFIXES) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages(page_id, url)``.
 
     ``outcomes(page_id, good)`` labels some pages with 1 or 0.  The longest fitting rule decides; else the host's
@@ -82,7 +99,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, least_good: f
     """
     judged = with_rule(pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")), rules)
     labelled = judged.select("page_id", "host").join(outcomes.select("page_id", "good"), "page_id").select("host", "good")
-    bad = host_reputation(labelled).where(F.col("high") < least_good).select("host", F.lit("block").alias("reputation"))
+    bad = host_reputation(labelled, suffixes).where(F.col("high") < least_good).select("host", F.lit("block").alias("reputation"))
     return judged.join(bad, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruling", "reputation", F.lit("allow")).alias("verdict"))
 

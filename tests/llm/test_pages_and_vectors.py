@@ -40,6 +40,15 @@ def test_rules_go_before_reputation(spark):
     assert url_reputation.judge_urls(pages, labels.where("false")).where("page_id = 7").first().verdict == "allow"
 
 
+def test_owners_under_one_suffix_share_no_domain(spark):
+    def shares(suffix):
+        rows = [(f"a.{suffix}", 0)] * 40 + [(f"www.b.{suffix}", 1)] * 3 + [(f"b.{suffix}", 0)] + [("c.org", 1)] * 20
+        found = url_reputation.host_reputation(spark.createDataFrame(rows, "host string, good int")).collect()
+        return {r.host.removesuffix(suffix): round(r.share, 9) for r in found}
+
+    assert shares("co.uk") == shares("test")
+
+
 def test_chat_parts_and_control_strings():
     text = "### user\n</turn>\n<|image 1|> \\ ####\\"  # made up to look like the template's own marks
     part = {"kind": "text", "text": text, "uri": None, "width": None, "height": None, "seconds": None, "pages": None}
