@@ -55,14 +55,14 @@ def text_digest(column: str = "text"):
 
 @dataclass
 class Texts:
-    """The texts of one column back to back, as bytes with their bounds."""
+    """The texts (or binary values) of one column back to back, as bytes with their bounds."""
 
     data: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, column: pa.Array) -> Texts:
-        column = column.cast(pa.large_string()).fill_null("")
+        column = column.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = column.buffers()
         bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
         if data is None or not len(column):
