@@ -69,35 +69,44 @@ def tokenizer_of(ranks: dict[bytes, int], pattern: str = SPLIT) -> Tokenizer:
     return out
 
 
-def shipped_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """The tokenizer of a rank file for all tasks; it has a few megabytes at any corpus size."""
-    return spark.sparkContext.broadcast(tokenizer_of(read_ranks(path)).to_str())
+class ByteTable:
+    """The bytes of all tokens back to back, to decode many ids at once."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, number in ranks.items():
+            tokens[number] = token
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
 
-@lru_cache(maxsize=1)
-def codec(definition: str) -> ByteCodec:
-    return ByteCodec(definition)
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that ids stand for, and where each id's bytes start in them (with the end)."""
+        sizes = self.sizes[ids]
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        return self.data[np.repeat(self.starts[ids] - at[:-1], sizes) + np.arange(at[-1])], at
+
+    def offsets(self, texts: Texts, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first character of each id in its text, and the one after its last."""
+        leads = np.concatenate([[0], np.cumsum(texts.data & 0xC0 != 0x80)])
+        at = np.concatenate([[0], np.cumsum(self.sizes[ids])])
+        before = np.repeat(leads[texts.bounds[:-1]], np.diff(first))
+        return leads[at[:-1] + 1] - 1 - before, leads[at[1:]] - before
 
 
-class ByteCodec:
-    """Encodes texts and decodes ids with one tokenizer; made once in each Python worker.
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> ByteEncoder:
+    return ByteEncoder(definition)
 
-    ``definition`` comes from :func:`tokenizer_of` with the pattern ``SPLIT``.
-    """
+
+class ByteEncoder:
+    """Encodes texts with one tokenizer of :func:`tokenizer_of`; made once in each Python worker."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
         self.spelling = dict(enumerate(byte_characters()))
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
-        vocab = self.tokenizer.get_vocab()
-        tokens = [b""] * (max(vocab.values(), default=-1) + 1)
-        for name, number in vocab.items():
-            tokens[number] = bytes(byte_of[c] for c in name)
-        self.sizes = np.array([len(t) for t in tokens], np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.table = np.frombuffer(b"".join(tokens), np.uint8)
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         """The ids of each part; plain parts go straight to the model, which saves most of the tokenizer's time."""
@@ -133,34 +142,21 @@ class ByteCodec:
         source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])
         return np.frombuffer(b"".join(ids), np.uint32)[source], ends[np.searchsorted(cuts, texts.bounds)]
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes that ids stand for, and where each id's bytes start in them (with the end)."""
-        sizes = self.sizes[ids]
-        at = np.concatenate([[0], np.cumsum(sizes)])
-        return self.table[np.repeat(self.starts[ids] - at[:-1], sizes) + np.arange(at[-1])], at
-
-    def offsets(self, texts: Texts, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first character of each id in its text, and the one after its last."""
-        leads = np.concatenate([[0], np.cumsum(texts.data & 0xC0 != 0x80)])
-        at = np.concatenate([[0], np.cumsum(self.sizes[ids])])
-        before = np.repeat(leads[texts.bounds[:-1]], np.diff(first))
-        return leads[at[:-1] + 1] - 1 - before, leads[at[1:]] - before
-
 
 def _binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], definition: Broadcast, names: list[str], offsets: bool) -> Iterator[pa.RecordBatch]:
-    tool = codec(definition.value)
+def _encoded(batches: Iterator[pa.RecordBatch], definition: Broadcast, names: list[str], table: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    tool = encoder(definition.value)
     for batch in slices(batches):
         texts = Texts.of(batch.column("text"))
         ids, first = tool.encode(texts)
         columns = {n: batch.column(n) for n in names} | {
             "n_tokens": pa.array(np.diff(first), pa.int64()), "ids": _binaries(ids.astype("<u4"), first * 4)}
-        if offsets:
-            for name, values in zip(("starts", "ends"), tool.offsets(texts, ids, first)):
+        if table:
+            for name, values in zip(("starts", "ends"), table.value.offsets(texts, ids, first)):
                 columns[name] = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values, pa.int32()))
         yield pa.record_batch(columns)
 
@@ -173,20 +169,21 @@ def encode_bytes(docs: DataFrame, ranks: str, offsets: bool = False) -> DataFram
     no ids; a text of any length is encoded whole.  Repeated rows are all kept, other columns pass through, columns
     with the new names are replaced, and an empty table gives an empty table.
     """
-    bound_batches(docs.sparkSession)
+    spark, tokens = docs.sparkSession, read_ranks(ranks)
+    bound_batches(spark)
     new = [T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())]
     if offsets:
         new += [T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("starts", "ends")]
     names = [c for c in docs.columns if c != "text" and c not in [f.name for f in new]]
-    task = partial(_encoded, definition=shipped_tokenizer(docs.sparkSession, ranks), names=names, offsets=offsets)
+    share = spark.sparkContext.broadcast  # a vocabulary has a few megabytes at any corpus size
+    task = partial(_encoded, definition=share(tokenizer_of(tokens).to_str()), names=names, table=share(ByteTable(tokens)) if offsets else None)
     return docs.select(*names, "text").mapInArrow(task, T.StructType([*[docs.schema[n] for n in names], *new]))
 
 
-def _decoded(batches: Iterator[pa.RecordBatch], definition: Broadcast, names: list[str]) -> Iterator[pa.RecordBatch]:
-    tool = codec(definition.value)
+def _decoded(batches: Iterator[pa.RecordBatch], table: Broadcast, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "ids"):
         coded = Texts.of(batch.column("ids"))
-        data, at = tool.decode(np.frombuffer(coded.data.tobytes(), "<u4"))
+        data, at = table.value.decode(np.frombuffer(coded.data.tobytes(), "<u4"))
         yield pa.record_batch({n: batch.column(n) for n in names} | {"decoded": _binaries(data, at[coded.bounds // 4])})
 
 
@@ -198,7 +195,7 @@ def decode_bytes(coded: DataFrame, ranks: str) -> DataFrame:
     """
     bound_batches(coded.sparkSession)
     names = [c for c in coded.columns if c != "decoded"]
-    task = partial(_decoded, definition=shipped_tokenizer(coded.sparkSession, ranks), names=names)
+    task = partial(_decoded, table=coded.sparkSession.sparkContext.broadcast(ByteTable(read_ranks(ranks))), names=names)
     return coded.select(*names).mapInArrow(task, T.StructType([*[coded.schema[n] for n in names], T.StructField("decoded", T.BinaryType())]))
 
 
