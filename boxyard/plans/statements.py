@@ -55,8 +55,13 @@ def needed_tokens(table: str, col: Callable[[str], Column]) -> list[Column]:
 
 
 def typed_cell(table: str, position: int) -> Column:
-    """The value of a cell under its column's type, NULL if it isn't one or breaks the column's own rules."""
-    field, cell = SCHEMAS[table].fields[position], F.get("cells", F.lit(position))
+    """The value of a cell of an inserted row, see :func:`typed_value`."""
+    return typed_value(table, position, F.get("cells", F.lit(position)))
+
+
+def typed_value(table: str, position: int, cell: Column) -> Column:
+    """Text as a value of a column's type, NULL if it isn't one or breaks the column's own rules."""
+    field = SCHEMAS[table].fields[position]
     if isinstance(field.dataType, T.IntegerType):
         value = parse_plain_int(cell)
         return F.when(value <= 10, value) if field.name == "intensity" else value

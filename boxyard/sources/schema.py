@@ -49,6 +49,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "insert_row": _struct(("row_id", L, False), ("statement_id", L, False), ("table_name", S, False),
                           ("cells", T.ArrayType(S), False)),
+    "update_row": _struct(("update_id", L, False), ("requested_at", TS, False), ("table_name", S, False), ("row_key", S, False),
+                          ("sets", T.ArrayType(T.StructType([T.StructField("column_name", S), T.StructField("new_value", S)])), False)),
     "past_box": _struct(
         ("past_id", L, False), ("found_place", S, True), ("found_date", D, False), ("depth", I, False), ("height", I, False),
         ("width", I, False), ("collector", S, False), ("organizer", S, False), ("worn", T.BooleanType(), True),

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxyard.session import new_run_folder
 from boxyard.sources.tables import read_table, table_path
 
 
@@ -49,3 +50,15 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """Write ``df`` as parquet to a new ``path`` and return it read back from there."""
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back, which cuts its lineage.
+
+    Unlike a checkpoint, the result has the size of its files.  After many rounds of joins, Spark's estimates for
+    checkpoints grow so large that planning takes longer than the work.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
