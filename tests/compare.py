@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("worker", "box", "product", "slot", "box_product", "box_storage",
-          "box_batch", "box_change", "rename_request", "removal_request")
+          "box_batch", "box_change", "rename_request", "removal_request",
+          "customer", "orders", "lineitem", "nation", "part", "supplier")
 
 
 def data_dir(name: str) -> str:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from boxyard.plans import (
-    box_changes, capacity, cleaning, feeds, intake, model, propagation, renames, reports, sketches, storage, validation,
+    box_changes, capacity, cleaning, facts, feeds, intake, model, propagation, renames, reports, sales, sketches, storage, upkeep, validation,
 )
 
 MODULES = [reports, validation, intake, propagation, feeds, sketches, storage, renames, box_changes, model,
-           cleaning, capacity]
+           cleaning, capacity, facts, sales, upkeep]
 
 
 def job(name: str):
