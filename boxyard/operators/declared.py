@@ -74,7 +74,8 @@ def delete_whole(tables: Mapping[str, DataFrame], spec: Spec, table: str, keep:
     Deletes follow the references declared ``cascade`` over any number of levels.  Rows for which the condition that
     ``keep`` gives for their table is true may not go, and then nothing of their key does.  Returns the key, the
     number of rows of each table below it under that table's name, ``blocking``, the rows that may not go, and
-    ``erased``.  Each level is counted by the keys of the one above, so only counts travel upwards.
+    ``erased``.  Each level is counted by the keys of the one above, so only counts travel upwards; below a repeated
+    key they count once for each of its rows.
     """
     def counted(rows: DataFrame, name: str, at: tuple[str, ...]) -> DataFrame:
         """Per value of ``at``: the rows of ``name`` and of the tables below it, and those that may not go."""
@@ -96,10 +97,10 @@ def delete_whole(tables: Mapping[str, DataFrame], spec: Spec, table: str, keep:
 def without_deleted(tables: Mapping[str, DataFrame], spec: Spec, table: str, keys: DataFrame) -> dict[str, DataFrame]:
     """``table`` without the rows of ``keys``, and each table below it without what hung on them."""
     gone = {table: keys}
-    out = {table: tables[table].join(keys, list(spec.keys[table]), "left_anti")}
+    out = {table: tables[table].join(keys, list(spec.keys[table]), "left_anti").select(*tables[table].columns)}
     for ref in spec.below(table):
         parent = tables[ref.parent].join(gone[ref.parent], gone[ref.parent].columns, "left_semi")
         named = parent.select(*[F.col(p).alias(c) for p, c in zip(ref.parent_columns, ref.columns)]).distinct()
         gone[ref.table] = named
-        out[ref.table] = tables[ref.table].join(named, list(ref.columns), "left_anti")
+        out[ref.table] = tables[ref.table].join(named, list(ref.columns), "left_anti").select(*tables[ref.table].columns)
     return out
