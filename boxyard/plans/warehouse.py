@@ -56,6 +56,7 @@ def range_rules() -> dict[str, list[tuple[str, Column]]]:
     return {
         "product": [("intensity", F.col("intensity").between(0, 10))],
         "slot": [nonneg("shelf"), nonneg("rack")],
+        "box_storage": [nonneg("shelf"), nonneg("rack")],
         "box": [nonneg("depth"), nonneg("height"), nonneg("width")],
     }
 

@@ -145,7 +145,7 @@ def test_snapshot_report_names_every_kind_of_rule(spark, tmp_path):
         box=[box("B1", "Col", "Org", "Wea"), box("B2", "Org", "Col", "Wea"), box("B3", "Nobody", "Org"),
              box("TOOLONG1", "Col", "Org", depth=-1)],
         product=[("P", "X", 11)], slot=[(0, 0)],
-        box_product=[("B1", "P"), ("B9", "P")], box_storage=[("B1", 0, 0), ("B2", 0, 0)])
+        box_product=[("B1", "P"), ("B9", "P")], box_storage=[("B1", 0, 0), ("B2", 0, 0), ("B3", -1, 0)])
     got = {(r.table_name, r.rule, r.row_key) for r in validation.snapshot_validation(spark, folder).collect()}
     expected = {
         ("worker", "enum:role", "Bad"), ("worker", "primary_key:name", "Org"),
@@ -154,6 +154,7 @@ def test_snapshot_report_names_every_kind_of_rule(spark, tmp_path):
         ("box", "foreign_key:collector", "B3"), ("box", "role:collector", "B2"), ("box", "role:organizer", "B2"),
         ("box", "wearer_twice:wearer", "Wea"), ("product", "range:intensity", "P"),
         ("box_product", "foreign_key:box_id", "B9"), ("box_storage", "unique:shelf,rack", "0:0"),
+        ("box_storage", "range:shelf", "B3"), ("box_storage", "foreign_key:shelf,rack", "B3"),
     }
     assert got == expected
 
