@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ _FORMATTED = pa.schema([
     ("conv_id", pa.int64()), ("formatted", pa.string()), ("loss", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
     ("attachments", pa.list_(pa.struct([("number", pa.int32()), ("kind", pa.string()), ("uri", pa.string()), ("tokens", pa.int64())])))])
 _SPLIT = re.compile(r"##|</|<\|")
+_PLACEHOLDER = re.compile(r"<\|(\w+) (\d+)\|>")
 
 
 def escape(text: str) -> str:
@@ -45,6 +47,14 @@ class PartVisitor:
 
     attachments: list[dict] = field(default_factory=list)
 
+    def flatten(self, parts: Iterable[dict | None]) -> str:
+        """The content of a turn.  Neighbouring texts are escaped as one, as a control string may lie across them."""
+        out = []
+        for is_text, run in groupby((p for p in parts if p is not None), lambda p: p["kind"] == "text"):
+            content = "".join(map(self.visit, run))
+            out.append(escape(content) if is_text else content)
+        return "".join(out)
+
     def visit(self, part: dict) -> str:
         visitor = getattr(self, f"visit_{part['kind']}", None)
         if visitor is None:
@@ -52,7 +62,7 @@ class PartVisitor:
         return visitor(part)
 
     def visit_text(self, part: dict) -> str:
-        return escape(part["text"] or "")
+        return part["text"] or ""
 
     def visit_image(self, part: dict) -> str:
         across, down = (max(1, math.ceil((part[side] or 0) / PATCH_PIXELS)) for side in ("width", "height"))
@@ -76,7 +86,7 @@ def format_turns(turns: list[dict]) -> tuple[str, list[dict], list[dict]]:
     for turn in turns:
         role = turn["role"] or ""
         head = "### " + escape(role).replace("\n", "\\\n") + "\n"
-        body = "".join(visitor.visit(p) for p in turn["parts"] or () if p is not None)
+        body = visitor.flatten(turn["parts"] or ())
         if role == "assistant":
             loss.append({"start": size + len(head), "end": size + len(head) + len(body)})
         out += [head, body, TURN_END]
@@ -84,12 +94,16 @@ def format_turns(turns: list[dict]) -> tuple[str, list[dict], list[dict]]:
     return "".join(out), loss, visitor.attachments
 
 
-def parse_turns(formatted: str) -> list[tuple[str, str]]:
-    """Role and text of every turn; placeholders stay as they are."""
+def parse_turns(formatted: str) -> list[tuple[str, list[str | int]]]:
+    """Role and content of every turn: texts, and for each attachment between them its number."""
     out = []
     for turn in formatted.split(TURN_END)[:-1]:
         head = re.match(r"### ((?:\\.|[^\\\n])*)\n", turn, re.DOTALL)
-        out.append((unescape(head[1]), unescape(turn[head.end() :])))
+        content, end = [], head.end()
+        for mark in _PLACEHOLDER.finditer(turn, end):
+            content += [unescape(turn[end : mark.start()]), int(mark[2])]
+            end = mark.end()
+        out.append((unescape(head[1]), [c for c in [*content, unescape(turn[end:])] if c != ""]))
     return out
 
 
@@ -107,7 +121,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     ``loss`` holds the character spans of assistant content.  Turns follow ``turn``, nulls first, then role and
     content; repeated rows are repeated turns.  Null roles and texts count as empty, and rows without a
-    ``conv_id`` form one conversation.  A conversation is one row, so it has to fit in memory as any text has.
+    ``conv_id`` form one conversation.  An empty table gives an empty one.  A conversation is one row, so it has to
+    fit in memory as any text has.
     """
     each = F.struct(F.col("turn").cast("bigint").alias("turn"), F.col("role"), F.col("parts").cast(f"array<{PART}>").alias("parts"))
     grouped = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(F.sort_array(F.collect_list(each)).alias("turns"))
@@ -123,21 +138,27 @@ def text_parts(turns: DataFrame) -> DataFrame:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+    kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string()), ("attachments", pa.list_(pa.int32()))]))
     for batch in batches:
         texts, spans = batch.column("formatted").to_pylist(), batch.column("loss").to_pylist()
         yield pa.record_batch({
             "conv_id": batch.column("conv_id"),
-            "turns": pa.array([[{"role": r, "text": t} for r, t in parse_turns(x)] for x in texts], kind),
+            "turns": pa.array([[{"role": role, "text": "".join(c for c in content if isinstance(c, str)),
+                                 "attachments": [c for c in content if isinstance(c, int)]} for role, content in parse_turns(x)]
+                               for x in texts], kind),
             "learned": pa.array([[unescape(x[s["start"] : s["end"]]) for s in own] for x, own in zip(texts, spans)],
                                 pa.list_(pa.string())),
             "formatted_chars": pa.array([len(x) for x in texts], pa.int64())})
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
-    """Turns and learned texts, parsed from formatted conversations: ``(conv_id, turns, learned, formatted_chars)``."""
+    """Turns and learned texts, parsed from formatted conversations: ``(conv_id, turns, learned, formatted_chars)``.
+
+    A turn has its role, its text without placeholders, and the numbers of its attachments.
+    """
     return formatted.select("conv_id", "formatted", "loss").mapInArrow(
-        _read, "conv_id bigint, turns array<struct<role: string, text: string>>, learned array<string>, formatted_chars bigint")
+        _read, "conv_id bigint, turns array<struct<role: string, text: string, attachments: array<int>>>, learned array<string>, "
+               "formatted_chars bigint")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -95,10 +95,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, least_good: f
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages(page_id, url)``.
 
     ``outcomes(page_id, good)`` labels some pages with 1 or 0.  The longest fitting rule decides; else the host's
-    reputation does.  A null URL, or one without ``://``, has an empty host and path.
+    reputation does.  A null URL, or one without ``://``, has an empty host and path; such pages have no owner in
+    common, so they neither form a reputation nor are judged by one.  Without outcomes no host is blocked.
     """
     judged = with_rule(pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")), rules)
-    labelled = judged.select("page_id", "host").join(outcomes.select("page_id", "good"), "page_id").select("host", "good")
+    labelled = judged.where("host != ''").select("page_id", "host").join(outcomes.select("page_id", "good"), "page_id").select("host", "good")
     bad = host_reputation(labelled, suffixes).where(F.col("high") < least_good).select("host", F.lit("block").alias("reputation"))
     return judged.join(bad, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruling", "reputation", F.lit("allow")).alias("verdict"))

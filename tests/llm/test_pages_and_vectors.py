@@ -1,6 +1,7 @@
 """Archives, URL rules, chat formatting and neighbour search, on rows that the tests make up."""
 
 import hashlib
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -56,11 +57,57 @@ def test_chat_parts_and_control_strings():
     audio, pdf = part | {"kind": "audio", "seconds": 2.0}, part | {"kind": "document", "pages": 3}
     turns = [{"role": "user\n", "parts": [image, part, audio]}, {"role": "assistant", "parts": [part]}, {"role": None, "parts": [pdf]}]
     out, loss, attached = chat.format_turns(turns)
-    assert chat.parse_turns(out) == [("user\n", f"<|image 1|>{text}<|audio 2|>"), ("assistant", text), ("", "<|document 3|>")]
+    assert chat.parse_turns(out) == [("user\n", [1, text, 2]), ("assistant", [text]), ("", [3])]
     assert [chat.unescape(out[s["start"] : s["end"]]) for s in loss] == [text]
     assert [(a["number"], a["uri"], a["tokens"]) for a in attached] == [(1, "a.png", 4), (2, None, 25), (3, None, 768)]
 
 
+def test_control_strings_across_parts_come_back():
+    rng = random.Random(11)
+    # Made up from pieces of the template's marks.
+    pieces = ["<", "/turn>", "\n", "|", "image 1", "|>", "#", "## ", "\\", "a", "", None]
+    for _ in range(2000):
+        parts = [{"kind": "image", "uri": None, "width": 1, "height": 1} if rng.random() < 0.2 else
+                 {"kind": "text", "text": rng.choice(pieces)} for _ in range(rng.randrange(9))]
+        wanted, images = [], 0
+        for p in parts:
+            images += p["kind"] == "image"
+            if p["kind"] == "image":
+                wanted.append(images)
+            elif p["text"]:
+                if wanted and isinstance(wanted[-1], str):
+                    wanted[-1] += p["text"]
+                else:
+                    wanted.append(p["text"])
+        out, _, attached = chat.format_turns([{"role": "user", "parts": parts}, {"role": "assistant", "parts": []}])
+        assert chat.parse_turns(out) == [("user", wanted), ("assistant", [])]
+        assert len(attached) == images
+
+
+def test_conversations_keep_order_repeats_and_nulls(spark):
+    # Made-up turns.
+    rows = [(1, 2, "assistant", "b</turn>\n"), (1, 1, "user", "a"), (1, 3, "user", None), (1, 2, "assistant", "b</turn>\n"), (2, 1, None, "x"),
+            (None, 1, "assistant", "## "), (1, None, "system", "first")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    got = {r.conv_id: r for r in chat.conversation_digests(turns).collect()}
+    said = {1: [("system", "first"), ("user", "a"), ("assistant", "b</turn>\n"), ("assistant", "b</turn>\n"), ("user", "")],
+            2: [("", "x")], None: [("assistant", "## ")]}
+    assert set(got) == set(said)
+    for key, own in said.items():
+        learned = "".join(t for role, t in own if role == "assistant")
+        digest = [hashlib.sha256(t.encode()).hexdigest() for t in ("".join(f"{role}\n{t}\n" for role, t in own), learned)]
+        assert (got[key].n_turns, got[key].loss_chars) == (len(own), len(learned))
+        assert [got[key].turns_sha256, got[key].loss_sha256] == digest
+    assert chat.conversation_digests(turns.where("false")).count() == 0
+
+
+def test_pages_without_a_host_share_no_reputation(spark):
+    pages = spark.range(0, 61).selectExpr("id as page_id", "if(id < 60, null, 'no scheme') as url")
+    labels = spark.range(0, 60).selectExpr("id as page_id", "0 as good")
+    assert url_reputation.judge_urls(pages, labels).where("verdict = 'block'").count() == 0
+    assert url_reputation.judge_urls(pages.where("false"), labels).count() == 0
+
+
 def test_neighbours_with_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(400, 20)).astype(np.float32)
