@@ -5,13 +5,14 @@ Distinct fingerprints are linked when they differ in at most ``distance`` bits;
 of near copies.
 
 The index is a tree.  Its top level are masked bit patterns: the 64 positions are cut into ``distance + 1``
-bands, and since two linked fingerprints agree in at least one whole band, every band pattern is a node that
-Spark deals out by hash.  Below it the fingerprints stand in the order of their Gray rank, in which neighbours
+bands, and since two linked fingerprints agree in at least one whole band, every pattern of a band's leading bits
+is a node that Spark deals out by hash.  As many bits lead as leave some hundred fingerprints to a pattern; where
+many more share one, the whole band takes its place.  Below it the fingerprints stand in the order of their Gray rank, in which neighbours
 differ in few bits.  Each run of neighbours has a parent that holds the bits they share, every node keeps only
 the bits that its parent lacks, and a search adds up differences on the way down, leaving a whole group as
 soon as the sum exceeds the distance.
 
-A band pattern shared by more fingerprints than one task should hold is not searched: two fingerprints within
+A whole band shared by more fingerprints than one task should hold is not searched: two fingerprints within
 two bits of each other have a common neighbour at one bit from both, so grouping by all one-bit neighbours
 links them exactly, in groups of at most 65.
 """
@@ -24,7 +25,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +34,8 @@ from boxyard.llm.texts import LOWER, Texts, Words, bound_batches, read, slices,
 
 SEED = 42
 FAN_OUT = 8
-# Groups up to this size are compared directly, as one leaf of the index.
-LEAF = 16
+# Fingerprints that should share a pattern, and how many may before the whole band splits them.
+PATTERN_ROWS, LARGE_PATTERN = 256, 4096
 GROUP_ROWS = 50_000
 
 
@@ -114,13 +115,14 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Reco
     def found(band: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
         begin = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
         sizes = np.diff(np.append(begin, len(band)))
-        small = np.repeat(sizes <= LEAF, sizes)
-        for lag in range(1, min(LEAF, len(band))):
+        # So few are a single node of the tree, without anything above to search.
+        small = np.repeat(sizes <= FAN_OUT, sizes)
+        for lag in range(1, min(FAN_OUT, len(band))):
             near = ((band[lag:] == band[:-lag]) & small[lag:]
                     & (np.bitwise_count(values[lag:] ^ values[:-lag]) <= distance))
             if near.any():
                 yield pairs(values[lag:][near], values[:-lag][near])
-        for a, n in zip(begin[sizes > LEAF].tolist(), sizes[sizes > LEAF].tolist()):
+        for a, n in zip(begin[sizes > FAN_OUT].tolist(), sizes[sizes > FAN_OUT].tolist()):
             index = GrayIndex(values[a : a + n])
             for start in range(0, n, 1024):
                 queries = index.values[start : start + 1024]
@@ -143,16 +145,31 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Reco
         yield from found(bands, values)
 
 
-def link_fingerprints(values: DataFrame, distance: int = 2, group_rows: int = GROUP_ROWS) -> DataFrame:
+def _patterns(edges: list[int], bits: int) -> list[Column]:
+    """A hash for each band of its ``bits`` leading positions; the band's number keeps equal patterns apart."""
+    masks = [(1 << high) - (1 << max(low, high - bits)) for low, high in zip(edges[:-1], edges[1:])]
+    return [F.xxhash64(F.lit(i), F.lit(bits), F.col("fingerprint").bitwiseAND(F.lit(m - 2**64 if m >= 2**63 else m)))
+            for i, m in enumerate(masks)]
+
+
+def _banded(values: DataFrame, distance: int, pattern_rows: int, large: int) -> DataFrame:
+    """``(fingerprint, band)``: every fingerprint under one pattern of each band."""
+    edges = np.linspace(0, 64, distance + 2).astype(int).tolist()
+    bits = max(values.count() // pattern_rows, 1).bit_length() - 1
+    both = [F.struct(short.alias("band"), whole.alias("whole")) for short, whole in zip(_patterns(edges, bits), _patterns(edges, 64))]
+    banded = values.select("fingerprint", F.explode(F.array(*both)).alias("at")).select("fingerprint", "at.*")
+    crowded = stored(banded.groupBy("band").count().where(F.col("count") > large).select("band", F.lit(True).alias("large")), "bands")
+    if crowded.isEmpty():
+        return banded.drop("whole")
+    return banded.join(crowded, "band", "left").select("fingerprint", F.when(F.col("large"), F.col("whole")).otherwise(F.col("band")).alias("band"))
+
+
+def link_fingerprints(values: DataFrame, distance: int = 2, group_rows: int = GROUP_ROWS, pattern_rows: int = PATTERN_ROWS,
+                      large: int = LARGE_PATTERN) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct ``fingerprint`` values within ``distance`` bits (at most 2)."""
     if not 0 <= distance <= 2:
         raise ValueError("the distance is 0, 1 or 2 bits")
-    edges = np.linspace(0, 64, distance + 2).astype(int)
-    masks = [((1 << int(b)) - (1 << int(a))) for a, b in zip(edges[:-1], edges[1:])]
-    signed = [m - 2**64 if m >= 2**63 else m for m in masks]
-    # The band's number is mixed in, so equal patterns of different bands stay apart.
-    patterns = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
-    banded = values.select("fingerprint", F.explode(patterns).alias("band"))
+    banded = _banded(values, distance, pattern_rows, large)
     hot = banded.groupBy("band").count().where(F.col("count") > group_rows).select("band", F.lit(True).alias("hot"))
     hot = stored(hot, "bands")
     crowded = not hot.isEmpty()

@@ -81,9 +81,13 @@ def test_index_and_hot_patterns_link_alike(spark, distance):
     pairs = {(int(a), int(b)) for a in array for b in array[np.bitwise_count(a ^ array) <= distance]}
     assert set(zip(array[query].tolist(), found.tolist())) == pairs
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint bigint")
-    linked = [sorted(map(tuple, components(near_copies.link_fingerprints(frame, distance, size)).collect())) for size in (10**6, 4)]
-    assert linked[0] == linked[1]
-    assert {n for n, _ in linked[0]} == {a for a, b in pairs if a != b}
+    least = {v: v for v in values}
+    while moved := {a: least[b] for a, b in pairs if least[b] < least[a]}:
+        least |= moved
+    wanted = sorted((v, least[v]) for v in {a for a, b in pairs if a != b})
+    # Index over short patterns, over whole bands, and neither, as too many share a band.
+    for sizes in ({}, {"pattern_rows": 64, "large": 8}, {"group_rows": 4, "large": 8}):
+        assert sorted(map(tuple, components(near_copies.link_fingerprints(frame, distance, **sizes)).collect())) == wanted
 
 
 def test_ids_equal_those_of_whole_texts(documents):
