@@ -31,6 +31,8 @@ from boxyard.session import new_run_folder
 
 LEAST_REVISIT = 100
 BLOCK_CAPTURES = 1000
+# Archived bytes that one task reads back.
+TASK_BYTES = 32 << 20
 _TAIL = struct.Struct("<QQ")
 _CAPTURE = "key string, file string, offset bigint, length bigint"
 
@@ -234,10 +236,15 @@ def _records(batches: Iterator[pa.RecordBatch], payload: bool, span: int = 4 <<
 
 
 def read_records(captures: DataFrame, payload: bool = True) -> DataFrame:
-    """The records at the given places, read archive by archive in ascending ranges."""
+    """The records at the given places, read archive by archive in ascending ranges.
+
+    Places are short and records long, so the number of tasks is taken from the bytes to read.
+    """
+    captures = stored(captures, "places")
+    size = captures.agg(F.sum("length").alias("size")).first().size or 0
     schema = ("page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
               + ", payload binary" * payload)
-    return (captures.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    return (captures.repartitionByRange(size // TASK_BYTES + 1, "file", "offset").sortWithinPartitions("file", "offset")
             .mapInArrow(partial(_records, payload=payload), schema))
 
 

@@ -158,8 +158,13 @@ def _documents(batches: Iterator[pa.RecordBatch], size: int = 1 << 21) -> Iterat
 
 
 def read_token_files(manifest: DataFrame) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids)`` of every document; ids are little-endian unsigned 32-bit integers."""
-    return manifest.select("file", "start").repartition("file").mapInArrow(
+    """``(doc_id, start, n_tokens, ids)`` of every document; ids are little-endian unsigned 32-bit integers.
+
+    Every file is read by a task of its own.  Spark can't tell from the short manifest how much there is to read,
+    so the number of tasks is given.
+    """
+    files = max(manifest.count(), 1)
+    return manifest.select("file", "start").repartition(files).mapInArrow(
         _documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
