@@ -12,16 +12,29 @@ from boxyard.sources.tables import read_table, table_path
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether a whole table stands at ``path``; a write that ended before its commit left none.
+
+    Spark marks a whole table with ``_SUCCESS``; other writers leave data files and no ``_temporary`` folder.
+    Data files beside that folder come from a commit that was cut, of which nobody can say what is missing.
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(p):
+        return False
+    if not system.getFileStatus(p).isDirectory():
+        return True
+    names = {f.getPath().getName() for f in system.listStatus(p)}
+    has_data = any(not n.startswith(("_", ".")) for n in names)
+    if has_data and "_temporary" in names and "_SUCCESS" not in names:
+        raise RuntimeError(f"the table at {path} was written in part; remove it first")
+    return has_data or "_SUCCESS" in names
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, bool]:
     """Write each table as ``<folder>/<name>.parquet`` unless one already exists.
 
-    ``mode('ignore')`` leaves an existing table untouched, like
-    ``CREATE TABLE IF NOT EXISTS``.  Returns, per table, whether this call wrote it.
+    An existing table stays untouched, as with ``CREATE TABLE IF NOT EXISTS``; a folder in which a write ended
+    before its commit holds no table yet.  Returns, per table, whether this call wrote it.
     """
     written = {}
     for name, df in tables.items():
@@ -29,7 +42,7 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, bool]:
         if df.sparkSession and _exists(df.sparkSession, path):
             written[name] = False
             continue
-        df.write.mode("ignore").parquet(path)
+        df.write.mode("append").parquet(path)
         written[name] = True
     return written
 

@@ -40,6 +40,16 @@ def _read(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, part))
 
 
+def _standing(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
+    """Registrations in ``part``, without those whose place an earlier copy took."""
+    return _read(spark, out_dir, part).join(_read(spark, out_dir, "withdrawn"), ["seq", "received_at"], "left_anti").drop("batch")
+
+
+def quarantined_registrations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(seq, received_at, rules)`` of the ingested registrations that break a row rule."""
+    return _standing(spark, out_dir, "quarantine")
+
+
 def _first_copies(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep a seq's earliest-received copy; emit it when it is set, and take back the one that it replaces."""
     held = state.get if state.exists else None
@@ -83,8 +93,7 @@ def ingest_registrations(spark: SparkSession, source_dir: str, worker: DataFrame
                 "withdrawn": changes.where("change = -1").select("seq", "received_at")}
 
     run_available(_registration_changes(spark, source_dir, files_per_batch), checkpoint, batch_writer(out_dir, split, keep=True))
-    accepted = _read(spark, out_dir, "accepted").join(_read(spark, out_dir, "withdrawn"), ["seq", "received_at"], "left_anti")
-    return accepted.drop("received_at", "batch")
+    return _standing(spark, out_dir, "accepted").drop("received_at")
 
 
 def violation_counts(spark: SparkSession, source_dir: str, worker: DataFrame, out_dir: str,

@@ -1,15 +1,18 @@
 """The wear model learns a planted signal; snapshots never overwrite and read back typed."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from boxyard.plans import model
+from boxyard.plans.feeds import change_reasons
 from boxyard.sources.schema import WAREHOUSE, nullable_schema
 from boxyard.sources.snapshot import save_and_reload
 from boxyard.sources.tables import read_table
 from tests.compare import data_dir
+from tests.tables import box
 
 
 def test_wear_model_learns_a_planted_rule(spark):
@@ -36,3 +39,24 @@ def test_snapshot_keeps_existing_tables(spark, tmp_path):
     second = {r.table_name: (r.rows, r.written) for r in save_and_reload(spark, smaller, str(tmp_path)).collect()}
     assert second == {n: (tables[n].count(), False) for n in WAREHOUSE}
     assert read_table(spark, str(tmp_path), "box").schema == nullable_schema("box")
+
+
+def test_half_written_tables_do_not_count_as_saved(spark, tmp_path):
+    rows = {"slot": spark.createDataFrame([(1, 2)], nullable_schema("slot"))}
+    table = tmp_path / "slot.parquet"
+    (table / "_temporary" / "0").mkdir(parents=True)
+    assert [(r.rows, r.written) for r in save_and_reload(spark, rows, str(tmp_path)).collect()] == [(1, True)]
+    assert [(r.rows, r.written) for r in save_and_reload(spark, rows, str(tmp_path)).collect()] == [(1, False)]
+    # A commit that was cut leaves data files beside its folder of attempts, and no mark.
+    (table / "_SUCCESS").unlink()
+    (table / "_temporary").mkdir()
+    with pytest.raises(RuntimeError, match="written in part"):
+        save_and_reload(spark, rows, str(tmp_path))
+
+
+def test_numbers_that_do_not_fit_are_bad_numbers(spark):
+    changes = spark.createDataFrame([(i, datetime(2017, 1, 1), "B1", "depth", v) for i, v in enumerate(["2147483647", "99999999999", "-1"])],
+                                    nullable_schema("box_change"))
+    boxes = spark.createDataFrame([box("B1")], nullable_schema("box"))
+    got = change_reasons(changes, boxes, spark.createDataFrame([], nullable_schema("worker"))).collect()
+    assert sorted(map(tuple, got)) == [(1, "bad_number"), (2, "bad_number")]

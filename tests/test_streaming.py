@@ -77,6 +77,7 @@ def test_copy_received_earlier_takes_the_place_of_one_read_before(spark, tmp_pat
         if i == 0:
             assert [r[0] for r in got["boxes"]] == [2] and [r[1:] for r in got["broken"]] == [("negative", 1)]
     assert [(r[0], r[4]) for r in got["boxes"]] == [(1, 20), (2, 10)]
+    assert jobs.quarantined_registrations(spark, str(tmp_path / "boxes" / "out")).count() == 0
     assert got["broken"] == [] and [(str(r[0]), r[2]) for r in got["daily"]] == [("2016-01-01", 1), ("2016-01-02", 1)]
 
 
