@@ -19,13 +19,11 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from boxyard.functions.text import parse_iso_date
 from boxyard.plans.feeds import overlay_latest
@@ -50,32 +48,47 @@ def quarantined_registrations(spark: SparkSession, out_dir: str) -> DataFrame:
     return _standing(spark, out_dir, "quarantine")
 
 
-def _first_copies(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a seq's earliest-received copy; emit it when it is set, and take back the one that it replaces."""
-    held = state.get if state.exists else None
-    best = min(tuple(row) for batch in batches for row in batch[["received", "row"]].itertuples(index=False))
-    if held is None or best[0] < held[0]:
-        state.update(best)
-        news = [(*key, best[1], 1)] + ([(*key, held[1], -1)] if held else [])
-        yield pd.DataFrame(news, columns=["seq", "row", "change"])
+def _first_copies(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+    """Per micro-batch, the copies that are now the earliest received of their ``seq``, packed as text in ``row``.
 
+    ``replaces`` marks those that take the place of a copy from a former micro-batch.  Streams deliver in order of
+    receipt but for latecomers, so nearly every seq gives one row, ever; a re-sent copy gives none.
+    """
+    stream = read_feed_stream(spark, source_dir, "box_batch", files_per_batch)
+    packed = F.to_json(F.struct(*[c for c in stream.columns if c != "seq"]), EXACT_TIMES)
+    copies = stream.select("seq", F.struct("received_at", F.current_timestamp().alias("arrived"), packed.alias("row")).alias("copy"))
+    # All rows of a micro-batch arrive at one time, so a copy that arrived last came with the present one.
+    first = copies.groupBy("seq").agg(F.min("copy").alias("first"), F.min("copy.arrived").alias("since"), F.max("copy.arrived").alias("last"))
+    return first.where("first.arrived = last").select("seq", "first.received_at", "first.row", (F.col("since") < F.col("last")).alias("replaces"))
 
-def _registration_changes(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
-    """The registration stream as changes: ``change`` is 1 for a seq's copy that counts, -1 for one that no longer does.
 
-    Only the earliest-received copy of a seq counts.  Streams deliver in order of receipt but for latecomers,
-    so nearly every seq gives one row, ever; a re-sent copy gives none.
+def _run_changes(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int,
+                 split: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+    """Write what ``split`` makes of each micro-batch's changes to the registrations that count.
+
+    ``change`` is 1 for a seq's copy that counts, -1 for one that no longer does.  The copies are kept in ``copies``,
+    where a batch that replaces some looks up what it takes back.
     """
-    stream = read_feed_stream(spark, source_dir, "box_batch", files_per_batch)
-    columns = [c for c in stream.columns if c != "seq"]
-    # Receipt as text of fixed width orders like the time itself; a missing one comes first.
-    received = F.coalesce(F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(""))
-    packed = stream.select("seq", received.alias("received"), F.to_json(F.struct(*columns), EXACT_TIMES).alias("row"))
-    changes = packed.groupBy("seq").applyInPandasWithState(
-        _first_copies, "seq bigint, row string, change int", "received string, row string", "append", GroupStateTimeout.NoTimeout)
     fields = nullable_schema("box_batch")
-    row = F.from_json("row", T.StructType([fields[c] for c in columns]), EXACT_TIMES)
-    return changes.select("seq", row.alias("row"), "change").select("seq", "row.*", "change")
+    row = F.from_json("row", T.StructType([f for f in fields if f.name != "seq"]), EXACT_TIMES)
+    schema = "seq bigint, received_at timestamp_ntz, row string, replaces boolean"
+    folder = os.path.join(out_dir, "copies")
+
+    def write(copies: DataFrame, batch_id: int) -> None:
+        path = os.path.join(folder, f"batch={batch_id}")
+        copies.write.mode("overwrite").parquet(path)
+        new = spark.read.schema(schema).parquet(path)
+        changes = new.select("seq", "row", F.lit(1).alias("change"))
+        replaced = new.where("replaces").select(F.col("seq").alias("_seq"))
+        if not replaced.isEmpty():
+            former = spark.read.schema(schema + ", batch bigint").parquet(folder).where(F.col("batch") < batch_id)
+            former = former.join(replaced, F.col("seq").eqNullSafe(F.col("_seq")), "left_semi")
+            held = former.groupBy("seq").agg(F.min(F.struct("received_at", "row")).alias("held"))
+            changes = changes.unionByName(held.select("seq", "held.row", F.lit(-1).alias("change")))
+        write_parts(changes.select("seq", row.alias("row"), "change").select("seq", "row.*", "change"), batch_id)
+
+    write_parts = batch_writer(out_dir, split)
+    run_available(_first_copies(spark, source_dir, files_per_batch), checkpoint, write, output_mode="update")
 
 
 def ingest_registrations(spark: SparkSession, source_dir: str, worker: DataFrame, out_dir: str,
@@ -92,7 +105,7 @@ def ingest_registrations(spark: SparkSession, source_dir: str, worker: DataFrame
                 "quarantine": rows.where(F.size("rules") > 0).select("seq", "received_at", "rules"),
                 "withdrawn": changes.where("change = -1").select("seq", "received_at")}
 
-    run_available(_registration_changes(spark, source_dir, files_per_batch), checkpoint, batch_writer(out_dir, split, keep=True))
+    _run_changes(spark, source_dir, out_dir, checkpoint, files_per_batch, split)
     return _standing(spark, out_dir, "accepted").drop("received_at")
 
 
@@ -108,7 +121,7 @@ def violation_counts(spark: SparkSession, source_dir: str, worker: DataFrame, ou
             F.date_trunc("hour", "received_at").alias("hour"), F.explode("rules").alias("rule"), "change")
         return {"counts": hits.groupBy("hour", "rule").agg(F.sum("change").alias("rows"))}
 
-    run_available(_registration_changes(spark, source_dir, files_per_batch), checkpoint, batch_writer(out_dir, split))
+    _run_changes(spark, source_dir, out_dir, checkpoint, files_per_batch, split)
     return _total(_read(spark, out_dir, "counts"), ["hour", "rule"], "rows")
 
 
@@ -119,7 +132,7 @@ def daily_collector_intake(spark: SparkSession, source_dir: str, out_dir: str, c
         rows = changes.select(parse_iso_date(F.col("found_date")).alias("found_date"), "collector", "change")
         return {"counts": rows.where("found_date IS NOT NULL").groupBy("found_date", "collector").agg(F.sum("change").alias("boxes"))}
 
-    run_available(_registration_changes(spark, source_dir, files_per_batch), checkpoint, batch_writer(out_dir, split))
+    _run_changes(spark, source_dir, out_dir, checkpoint, files_per_batch, split)
     return _total(_read(spark, out_dir, "counts"), ["found_date", "collector"], "boxes")
 
 

@@ -86,3 +86,9 @@ def test_folding_covers_letters_of_all_scripts(spark):
     rows = spark.createDataFrame([("Ἄ", "5\n"), ("が", "5"), ("É", "x")], "name string, number string")
     got = rows.select(fold_case_accents(rows.name), parse_plain_int(rows.number)).collect()
     assert [tuple(r) for r in got] == [("α", None), ("か", 5), ("e", None)]
+
+
+def test_first_copies_are_kept_without_a_python_call_for_each_registration(spark, tmp_path):
+    _land(spark, [_reg(1, "N1", datetime(2017, 1, 2))], "box_batch", str(tmp_path / "src" / "f"))
+    plan = jobs._first_copies(spark, str(tmp_path / "src" / "*"), 1)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan
