@@ -46,7 +46,8 @@ def with_worker_facts(batch: DataFrame, worker: DataFrame) -> DataFrame:
     """Add known_*, and has_r / has_o for collector and organizer, by three equi-joins on name.
 
     Rows without a name (most have no wearer) join on a key of their own that no worker has, so that they
-    don't meet in one task.
+    don't meet in one task.  The facts are merged, not broadcast: there are as many as workers, and streams ask for
+    them with each micro-batch.
     """
     facts = worker_facts(worker)
     out = batch
@@ -54,7 +55,7 @@ def with_worker_facts(batch: DataFrame, worker: DataFrame) -> DataFrame:
     for c in WORKER_COLS:
         f = facts.select(F.col("name").alias("_name"), F.lit(True).alias(f"known_{c}"),
                          F.col("has_r").alias(f"{c}_has_r"), F.col("has_o").alias(f"{c}_has_o"))
-        out = out.withColumn("_name", F.coalesce(c, nobody)).join(f, "_name", "left").drop("_name")
+        out = out.withColumn("_name", F.coalesce(c, nobody)).join(f.hint("merge"), "_name", "left").drop("_name")
     return out
 
 

@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 
+from boxyard.plans.intake import broken_row_rules
 from boxyard.sources.schema import nullable_schema
 from boxyard.streaming import jobs
 from tests.tables import box
@@ -92,3 +93,12 @@ def test_first_copies_are_kept_without_a_python_call_for_each_registration(spark
     _land(spark, [_reg(1, "N1", datetime(2017, 1, 2))], "box_batch", str(tmp_path / "src" / "f"))
     plan = jobs._first_copies(spark, str(tmp_path / "src" / "*"), 1)._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" in plan and "Pandas" not in plan
+
+
+def test_worker_facts_are_not_sent_to_every_task(spark):
+    worker = spark.range(3).selectExpr("concat('W', id) AS name", "'R' AS role")
+    rows = spark.createDataFrame([_reg(1, "N1", datetime(2017, 1, 2), collector="W1")], nullable_schema("box_batch"))
+    judged = broken_row_rules(rows, worker)
+    assert judged.first().rules == ["unknown_worker"]
+    judged.write.format("noop").mode("overwrite").save()
+    assert "BroadcastHashJoin" not in judged._jdf.queryExecution().executedPlan().toString()
