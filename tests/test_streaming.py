@@ -89,6 +89,14 @@ def test_folding_covers_letters_of_all_scripts(spark):
     assert [tuple(r) for r in got] == [("α", None), ("か", 5), ("e", None)]
 
 
+def test_copies_replaced_again_and_again_are_taken_back_once(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / p) for p in ("src", "out", "ckpt"))
+    for i, day in enumerate([9, 7, 8, 5]):
+        _land(spark, [_reg(1, "N1", datetime(2017, 1, day), date_text=f"2016-01-0{day}")], "box_batch", os.path.join(src, f"f{i}"))
+        got = jobs.daily_collector_intake(spark, src + "/*", out, ckpt).collect()
+        assert [(r.found_date.day, r.boxes) for r in got] == [(min([9, 7, 8, 5][:i + 1]), 1)]
+
+
 def test_first_copies_are_kept_without_a_python_call_for_each_registration(spark, tmp_path):
     _land(spark, [_reg(1, "N1", datetime(2017, 1, 2))], "box_batch", str(tmp_path / "src" / "f"))
     plan = jobs._first_copies(spark, str(tmp_path / "src" / "*"), 1)._jdf.queryExecution().analyzed().toString()
