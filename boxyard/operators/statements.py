@@ -31,7 +31,9 @@ def statement_tokens(tokens: DataFrame, present: DataFrame) -> DataFrame:
     per = tokens.groupBy("statement_id", "token").agg(
         brought.alias("brought"), needed.alias("needed"), F.count_if("brings").alias("times"))
     per = per.withColumn("needs", F.col("needed").isNotNull() & (F.col("brought").isNull() | (F.col("needed") < F.col("brought"))))
-    known = present.join(per.select("token").distinct(), "token", "left_semi").distinct().withColumn("exists", F.lit(True))
+    # The statements' tokens are few beside all that exist, so those are looked up in a hash table and never sorted.
+    asked = per.select("token").distinct().hint("shuffle_hash")
+    known = present.join(asked, "token", "left_semi").distinct().withColumn("exists", F.lit(True))
     per = per.join(known, "token", "left").withColumn("exists", F.col("exists").isNotNull()).withColumn("brings", F.col("times") > 0)
     clash = F.col("brings") & (F.col("exists") | F.col("needs") | (F.col("times") > 1))
     return per.where(F.col("brings") | ~F.col("exists")).select("statement_id", "token", "brings", clash.alias("clash"))
@@ -65,12 +67,13 @@ def settle_statements(statements: DataFrame, tokens: DataFrame, room: int) -> Da
     it needs no room); ``tokens`` comes from :func:`statement_tokens`.
     """
     parts = int(statements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = tokens.checkpoint(eager=True)
     clashes = tokens.where("clash").select("statement_id").distinct().withColumn("clash", F.lit(True))
     first = statements.join(clashes, "statement_id", "left")
     state = F.coalesce("state", F.when(F.col("clash"), F.lit(TAKEN)))
     current = (first.select("statement_id", state.alias("state"), "load", "peak").repartitionByRange(parts, "statement_id")
                .withColumn("part", F.spark_partition_id()).checkpoint(eager=True))
-    tokens = tokens.drop("clash").checkpoint(eager=True)
+    tokens = tokens.drop("clash")
     while not current.where("state IS NULL").isEmpty():
         live = tokens.join(current.where(f"state IS NULL OR state = '{ACCEPTED}'").select("statement_id", "state"), "statement_id")
         live = live.where("brings OR state IS NULL").checkpoint(eager=True)

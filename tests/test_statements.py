@@ -8,6 +8,7 @@ from random import Random
 import duckdb
 import pytest
 
+from boxyard.operators.statements import statement_tokens
 from boxyard.plans import statements
 from boxyard.session import checkpoint_root
 from boxyard.sources.schema import WAREHOUSE
@@ -61,3 +62,13 @@ def test_statements_that_hang_on_each_other(spark, tmp_path, seed):
     folder = write_folder(spark, tmp_path, worker=[("C1", "R"), ("O1", "O"), ("O1", "O")], box=[box("B0")], insert_row=rows + rows[:9])
     got = _check(spark, folder)
     assert None in got.values() and any(got.values())
+
+
+def test_existing_tokens_are_looked_up_without_sorting_them(spark):
+    tokens = spark.createDataFrame([(1, 1, "box:B1", True), (2, 2, "box:B2", True), (2, 3, "slot:1:1", False)],
+                                   "statement_id long, row_id long, token string, brings boolean")
+    present = spark.range(1000).selectExpr("concat('box:B', id) AS token").where("token != 'box:B2'")
+    got = statement_tokens(tokens, present)
+    assert sorted(map(tuple, got.collect())) == [(1, "box:B1", True, True), (2, "box:B2", True, False), (2, "slot:1:1", False, False)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "LeftSemi, BuildRight" in plan
