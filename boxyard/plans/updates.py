@@ -3,11 +3,14 @@
 An update names its row by the key then held, and a changed key follows into every row that refers to it.  So what an
 update finds depends on those before it.  All are decided together, in rounds over the rows that updates name:
 
-1. an update touches its row, the keys that it leaves and takes, and the parents that its row names;
-2. it is ready once no open update before it changes any of these, nor reads what it is to change itself;
-3. ready updates don't affect each other, so all are judged and applied at once, with what follows from them.
-
-Rounds follow the longest chain of updates that hang on each other, not their number.  Rows that no update names
+1. an update whose key fits no row, or several, or whose new key is taken, is refused if none before it can help;
+2. others touch their row, the keys that they leave and take, and the parents that their row names;
+3. an update is ready once no open update before it changes any of these, nor reads what it is to change itself;
+4. ready updates don't affect each other, so all are judged and applied at once, with what follows from them.
+
+Updates of plain values, which are no keys, references or wearers, decide nothing for others.  So any number of them
+may be ready for one row, and each sees the values set before it.  Rounds follow the longest chain of changed keys and
+references that hang on each other, not the number of updates, nor how many name one row.  Rows that no update names
 are only brought up to date at the end, by following each changed key to the last.
 """
 
@@ -17,7 +20,7 @@ import os
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxyard.functions.text import slot_key
@@ -38,6 +41,9 @@ SHELF, RACK = (SCHEMAS["box_storage"].fieldNames().index(c) for c in ("shelf", "
 # Per table, the parent that each reference names and the positions of its columns.
 REFERENCES = {t: [(parent, [SCHEMAS[t].fieldNames().index(c) for c in cols]) for child, cols, parent, _, _ in FOREIGN_KEYS if child == t]
               for t in WAREHOUSE}
+# Per table, the positions of keys and references; the other columns hold plain values.
+LINKS = {t: sorted({0, *([1] if t == "slot" else []), *(i for _, at in REFERENCES[t] for i in at)}) for t in WAREHOUSE}
+WIDTH = max(len(SCHEMAS[t]) for t in WAREHOUSE)
 
 
 def _per_table(value: Callable[[str], Column | None], table: str = "table_name") -> Column:
@@ -92,6 +98,11 @@ def _sets(*positions: int) -> Column:
     return reduce(lambda a, b: a | b, [F.map_contains_key("changes", F.lit(i)) for i in positions])
 
 
+def _sets_links() -> Column:
+    """Whether an update sets a key or a reference."""
+    return _per_table(lambda t: _sets(*LINKS[t]))
+
+
 def _with_target(updates: DataFrame) -> DataFrame:
     """Add ``target``, the key that an update gives its row, NULL if it leaves the key."""
     own = F.when(F.col("table_name") == "slot", F.split("row_key", ":")).otherwise(F.array("row_key"))
@@ -102,8 +113,7 @@ def _with_target(updates: DataFrame) -> DataFrame:
 def _named_keys(updates: DataFrame) -> DataFrame:
     """(parent, key) of all keys that updates name; cheese and storage rows go by the key of their box."""
     home = F.when(F.col("table_name").isin(*PARENTS), F.col("table_name")).otherwise("box")
-    width = max(len(SCHEMAS[t]) for t in WAREHOUSE)
-    blank = _changed(F.array_repeat(F.lit(None).cast("string"), width))
+    blank = _changed(F.array_repeat(F.lit(None).cast("string"), WIDTH))
     own = F.array(*[F.struct(home.alias("parent"), F.col(c).alias("key"), F.lit(0).alias("at")) for c in ("row_key", "target")])
     named = F.explode(F.concat(own, F.coalesce(_references(blank), F.array().cast("array<struct<parent:string,key:string,at:int>>"))))
     return updates.select(named.alias("n")).select("n.parent", "n.key").where("key IS NOT NULL").distinct()
@@ -113,13 +123,30 @@ def _touch(kind: str, key: Column, write: Column | bool) -> Column:
     return F.struct(F.concat(F.lit(kind + " "), key).alias("token"), (write if isinstance(write, Column) else F.lit(write)).alias("write"))
 
 
+def _with_hope(open_: DataFrame, rows: DataFrame) -> DataFrame:
+    """The updates that may succeed: their key fits one row and what they turn it into is free, or open ones before them may see to it."""
+    of_box = F.when(F.col("table_name") == "box", F.array(F.lit("box_product"), F.lit("box_storage")))
+    followers = open_.where(F.col("target").isNotNull() | F.col("wears")).select("at", F.explode(of_box).alias("table_name"), "row_key", "target")
+    moves = open_.where("target IS NOT NULL").select("at", "table_name", "row_key", "target").unionByName(followers)
+    # How many rows a key has now, the first open update that may bring it one, and the first that may take one away.
+    gains = moves.select("table_name", F.col("target").alias("key"), F.col("at").alias("gains"))
+    losses = moves.select("table_name", F.col("row_key").alias("key"), F.col("at").alias("loses"))
+    keys = rows.select("table_name", "key", F.lit(1).alias("held")).unionByName(gains, True).unionByName(losses, True).where("key IS NOT NULL").groupBy(
+        "table_name", "key").agg(F.count("held").alias("held"), F.min("gains").alias("gains"), F.min("loses").alias("loses"))
+    own = keys.select("table_name", F.col("key").alias("row_key"), "held", F.least("gains", F.when(F.col("table_name").isin("box_product", "box_storage"), F.col("loses"))).alias("helped"))
+    aim = keys.where("held > 0").select("table_name", F.col("key").alias("target"), F.lit(True).alias("taken"), "loses")
+    found = open_.join(own, ["table_name", "row_key"], "left").join(aim, ["table_name", "target"], "left")
+    free = F.col("taken").isNull() | (F.col("loses") < F.col("at"))
+    return found.where(((F.col("held") == 1) & F.coalesce(free, F.lit(False))) | ((F.col("held") != 1) & (F.col("helped") < F.col("at")))).select(open_.columns)
+
+
 def _own_touches(open_: DataFrame) -> DataFrame:
     """What updates touch by their text alone."""
     table, key, target = F.col("table_name"), F.col("row_key"), F.col("target")
     is_parent = table.isin(*PARENTS)
     home = F.when(is_parent, table).otherwise("box")
     touches = F.array(
-        _touch("row", F.concat_ws(" ", table, key), True), _touch("row", F.concat(table, F.lit(" "), target), True),
+        _touch("row", F.concat_ws(" ", table, key), _sets_links()), _touch("row", F.concat(table, F.lit(" "), target), True),
         _touch("parent", F.concat_ws(" ", home, key), is_parent & target.isNotNull()), _touch("parent", F.concat(home, F.lit(" "), target), is_parent),
         _touch("row", F.when(F.col("wears"), F.concat(F.lit("box_storage "), key)), True))
     return open_.select("at", F.explode(touches).alias("t"))
@@ -161,7 +188,12 @@ def _judge(ready: DataFrame, rows: DataFrame, rest: DataFrame) -> DataFrame:
     """
     found = ready.join(rows.select("table_name", F.col("key").alias("row_key"), "rid", "cells"), ["table_name", "row_key"], "left").groupBy("at").agg(
         F.count("rid").alias("n"), F.first("rid").alias("rid"), F.first("cells").alias("old_row"))
-    found = stored(ready.join(found, "at").withColumn("new_row", _changed(F.col("old_row"))), "update_steps")
+    # Of several updates of one row, those that aren't refused set plain values only, and each sees those set before it.
+    before = Window.partitionBy("table_name", "row_key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    values = [F.when(~_sets_links(), F.element_at("changes", F.lit(i))) for i in range(WIDTH)]
+    seen = ready.join(found, "at").withColumn("_seen", F.array(*[F.last(v, ignorenulls=True).over(before) for v in values]))
+    seen = seen.withColumn("old_row", F.when(F.col("n") == 1, F.transform("old_row", lambda c, i: F.coalesce(F.get("_seen", i), c)))).drop("_seen")
+    found = stored(seen.withColumn("new_row", _changed(F.col("old_row"))), "update_steps")
     place = lambda c: _text_of(F.col(c), [SHELF, RACK])
     sets_place = (F.col("table_name") == "box_storage") & _sets(SHELF, RACK)
     claims = found.where("n = 1").select("at", F.explode(F.array(
@@ -183,10 +215,10 @@ def _judge(ready: DataFrame, rows: DataFrame, rest: DataFrame) -> DataFrame:
 
 
 def _apply(rows: DataFrame, done: DataFrame) -> DataFrame:
-    """The rows after accepted updates that don't affect each other."""
+    """The rows after accepted updates that don't affect each other; of several for one row, the last tells its values."""
     freed = done.where((F.col("table_name") == "box") & F.get("old_row", F.lit(WEARER)).isNull() & F.get("new_row", F.lit(WEARER)).isNotNull())
     freed = freed.select(F.lit("box_storage").alias("table_name"), F.col("row_key").alias("key"))
-    rows = rows.join(freed, ["table_name", "key"], "left_anti").join(done.select("rid", "new_row"), "rid", "left")
+    rows = rows.join(freed, ["table_name", "key"], "left_anti").join(done.groupBy("rid").agg(F.max_by("new_row", "at").alias("new_row")), "rid", "left")
     rows = rows.select("table_name", "rid", F.coalesce("new_row", "cells").alias("cells"))
     moved = done.where(F.col("target").isNotNull() & F.col("table_name").isin(*PARENTS)).select(
         F.col("table_name").alias("parent"), F.col("row_key").alias("key"), "target")
@@ -230,7 +262,8 @@ def decide_updates(updates: DataFrame, split: dict[str, DataFrame]) -> tuple[Dat
     open_ = stored(updates.select("at", "update_id", "table_name", "row_key", "target", "changes", F.coalesce(wears, F.lit(False)).alias("wears")), "update_steps")
     decided = []
     while not open_.isEmpty():
-        ready = open_.join(_waiting(open_, rows), "at", "left_anti")
+        hopeful = stored(_with_hope(open_, rows), "update_steps")
+        ready = open_.join(_waiting(hopeful, rows), "at", "left_anti")
         decided.append(stored(_judge(ready, rows, rest), "update_steps"))
         rows = _apply(rows, decided[-1].where("reason IS NULL"))
         open_ = stored(open_.join(decided[-1].select("at"), "at", "left_anti"), "update_steps")

@@ -66,3 +66,13 @@ def test_random_updates_that_hang_on_each_other(spark, tmp_path):
             tables.setdefault(name, []).extend(rows)
     got = _check(spark, write_folder(spark, tmp_path, **tables))
     assert 100 < sum(v is not None for v in got.values()) < 500
+
+
+def test_rounds_do_not_follow_the_number_of_updates_of_one_row(spark, tmp_path, monkeypatch):
+    sets = [("C0", [("intensity", str(i))]) for i in range(4)] + [("C0", [("origin", "Hills")])]
+    sets += [("C0", [("name", f"New{i}"), ("intensity", "9")]) for i in range(4)] + [(f"C{i}", [("name", "Same")]) for i in range(1, 6)]
+    feed = [(i, T0 + timedelta(minutes=i), "product", key, s) for i, (key, s) in enumerate(sets)]
+    rounds, judge = [], updates._judge
+    monkeypatch.setattr(updates, "_judge", lambda *args: rounds.append(1) or judge(*args))
+    got = _check(spark, write_folder(spark, tmp_path, update_row=feed, product=[(f"C{i}", "Fen", 5) for i in range(6)]))
+    assert [i for i, images in got.items() if images] == [0, 1, 2, 3, 4, 5, 9] and len(rounds) <= 3
