@@ -161,6 +161,40 @@ class Automata:
         return Automata.of(*_sorted(np.concatenate(paths), np.concatenate(counts)))
 
 
+def pack(columns: dict[str, pa.Array]) -> dict[str, pa.Array]:
+    """The lists of each automaton in little space: its distinct labels once, and all else as compressed small numbers."""
+    rows = len(next(iter(columns.values())))
+    held = [(n.startswith("label"), c.values.to_numpy(), c.offsets.to_numpy()) for n, c in columns.items()]
+    codes, numbers, counts = [], [], []
+    for i in range(rows):
+        lists = [values[at[i] : at[i + 1]] for _, values, at in held]
+        distinct, number = np.unique(np.concatenate([v for v, h in zip(lists, held) if h[0]]), return_inverse=True)
+        ends = iter(np.split(number, np.cumsum([len(v) for v, h in zip(lists, held) if h[0]])))
+        flat = np.concatenate([[len(v) for v in lists], *(next(ends) if h[0] else v for v, h in zip(lists, held))]).astype(np.int32)
+        codes.append(distinct)
+        # Numbers are mostly small, so their high bytes compress to nothing once they stand together.
+        numbers.append(pa.compress(flat.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True))
+        counts.append(len(flat))
+    bounds = np.concatenate([[0], np.cumsum([len(c) for c in codes])])
+    return {"codes": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *codes]))),
+            "numbers": pa.array(numbers, pa.binary()), "count": pa.array(counts, pa.int32())}
+
+
+def unpack(table: pa.Table, depth: int) -> pa.Table:
+    """The columns that :func:`pack` was given."""
+    names = [f"{n}{d + 1}" for d in range(depth) for n in _FIELDS]
+    lists = {n: [np.zeros(0, np.int64)] for n in names}
+    codes = table["codes"].combine_chunks()
+    words, at = codes.flatten().to_numpy(), np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())]).astype(np.int64)
+    for i, (packed, count) in enumerate(zip(table["numbers"], table["count"].to_pylist())):
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * count, "zstd"), np.uint8).reshape(4, -1)
+        flat = np.ascontiguousarray(planes.T).view(np.int32).ravel()
+        for name, values in zip(names, np.split(flat[len(names) :], np.cumsum(flat[: len(names) - 1]))):
+            lists[name].append(words[at[i] + values] if name.startswith("label") else values)
+    return pa.table({n: pa.ListArray.from_arrays(pa.array(np.cumsum([len(x) for x in v]), pa.int32()), pa.array(np.concatenate(v), _FIELDS[n[:-1]]))
+                     for n, v in lists.items()})
+
+
 def _sorted(paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct paths in ascending order with the sum of their counts."""
     order = np.lexsort(paths.T[::-1])
@@ -279,13 +313,13 @@ def _automata(batches: Iterator[pa.RecordBatch], seed: int, ranges: int, lengths
         automata = Automata.of(paths[order], counts[order])
         which = pa.array((automata.keys % np.uint64(max(len(names), 1))).astype(np.int64))
         yield pa.record_batch({"lang": pa.array(names, pa.string()).take(which),
-                               "part": pa.array((automata.keys // np.uint64(max(len(names), 1))).astype(np.int64)), **automata.columns()})
+                               "part": pa.array((automata.keys // np.uint64(max(len(names), 1))).astype(np.int64)), **pack(automata.columns())})
 
 
 def _frequent(table: pa.Table, least: int, lengths: tuple[int, int]) -> pa.Table:
     """Phrases of one range that occur ``least`` times or more in a language."""
     coded = table["lang"].combine_chunks().dictionary_encode()
-    total = Automata.read(coded.indices.to_numpy().astype(np.uint64), table, lengths[1]).united()
+    total = Automata.read(coded.indices.to_numpy().astype(np.uint64), unpack(table, lengths[1]), lengths[1]).united()
     parts = []
     for paths, counts, _ in list(total.phrases(least))[lengths[0] - 1 :]:
         lists = pa.FixedSizeListArray.from_arrays(pa.array(paths[:, 1:].view(np.int64).ravel() if len(paths) else [], pa.int64()), paths.shape[1] - 1)
@@ -343,8 +377,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     phrases, shorter = [], known
     for lengths in ((2, 2), (3, LONGEST)):
         task = partial(_automata, seed=seed, ranges=ranges, lengths=lengths, frequent=frequent_filter(shorter.select("lang", "phrase")))
-        fields = [f"{n}{d + 1} array<{'bigint' if n == 'label' else 'int'}>" for d in range(lengths[1]) for n in _FIELDS]
-        automata = source.mapInArrow(task, ", ".join(["lang string, part bigint", *fields]))
+        automata = source.mapInArrow(task, "lang string, part bigint, codes array<bigint>, numbers binary, count int")
         counted = automata.groupBy("part").applyInArrow(lambda t: _frequent(t, min_count, lengths), "lang string, phrase array<bigint>, f bigint")
         shorter = stored(counted, "frequent_phrases")
         phrases.append(shorter)

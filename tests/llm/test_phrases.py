@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from boxyard.llm import phrases
-from boxyard.llm.phrases import Automata, mine_phrases
+from boxyard.llm.phrases import Automata, mine_phrases, pack, unpack
 
 rng = np.random.default_rng(11)
 
@@ -79,3 +79,13 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch):
         got = mine_phrases(docs, least, per_lang, share)
         assert sorted(map(tuple, got.collect())) == sorted(brute(rows, least, per_lang, share))
     assert mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_packed_automata_are_smaller_and_come_back_whole():
+    rnd = np.random.default_rng(3)
+    words = rnd.integers(1, 2**64, 60, np.uint64)
+    paths = np.unique(np.column_stack([rnd.integers(0, 3, 3000).astype(np.uint64), words[rnd.integers(0, 60, (3000, 5))]]), axis=0)
+    lists = pa.table(Automata.of(paths, np.ones(len(paths), np.int64)).columns())
+    packed = pa.table(pack({n: lists[n].combine_chunks() for n in lists.column_names}))
+    assert unpack(packed, 5).equals(lists) and 2 * packed.nbytes < lists.nbytes
+    assert unpack(packed.slice(1), 5).equals(lists.slice(1)) and unpack(packed.slice(0, 0), 5).num_rows == 0
