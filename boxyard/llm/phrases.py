@@ -6,9 +6,11 @@ arc's weight is how often the phrase up to it occurs.  States are built from the
 range with the same single way on are one.  The automata of a range from all runs are united by adding weights.  What
 is frequent is composed with itself, phrase by phrase, to look up the counts of a phrase's parts.
 
-A phrase can't be more frequent than the pairs in it, nor a pair than its words.  So words are counted first, then pairs
-of frequent words, then longer phrases of frequent pairs.  Tasks know the frequent ones by a bit filter of bounded size;
-what it lets through by mistake only costs time.
+A phrase can't be more frequent than the pairs and triples in it, nor those than their words.  So words are counted
+first.  Then pairs and triples of frequent words are counted roughly: by hash, on spots that several may share, so that
+a spot never has less than any phrase on it.  Only phrases whose pairs and triples all lie on frequent spots are counted
+exactly.  Tasks know frequent words and spots by bit filters of bounded size; what they let through by mistake only costs
+time.
 
 Words are read as 64-bit codes.  A table of all words gives the texts back; should two words ever share a code, the
 count is done again with other codes.
@@ -39,10 +41,18 @@ _SALTS = 64
 _STOP = np.zeros(256, bool)
 _STOP[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _CLEAN = np.where(_STOP, np.uint8(32), LOWER)
-# Bits for each frequent word or pair in a filter, and the most that a filter has: 128 MB at any corpus size.
+# Bits for each frequent word in a filter, and the most that a filter has: 128 MB at any corpus size.
 _FILTER_BITS = 16
 _MOST_BITS = 1 << 30
 _BLOCK_BITS = 1 << 16
+# A spot gets at most this part of the least count that makes it frequent, on average.
+_SPOT_LOAD = 0.25
+# Spots, distinct phrases and slices of text that a task holds before it passes their counts on.
+_HELD_SPOTS = 1 << 22
+_HELD_PATHS = 1 << 19
+_HELD_SLICES = 64
+# Pairs are counted apart from longer phrases, which are dealt by their first three words: least and greatest length.
+_LENGTHS = {2: 2, 3: LONGEST}
 _FIELDS = {"size": pa.int32(), "label": pa.int64(), "weight": pa.int32(), "target": pa.int32()}
 
 
@@ -161,6 +171,16 @@ class Automata:
         return Automata.of(*_sorted(np.concatenate(paths), np.concatenate(counts)))
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Mostly small numbers as compressed bytes: their high bytes take no space once they stand together."""
+    return pa.compress(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(packed: pa.Scalar, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * count, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
 def pack(columns: dict[str, pa.Array]) -> dict[str, pa.Array]:
     """The lists of each automaton in little space: its distinct labels once, and all else as compressed small numbers."""
     rows = len(next(iter(columns.values())))
@@ -170,10 +190,9 @@ def pack(columns: dict[str, pa.Array]) -> dict[str, pa.Array]:
         lists = [values[at[i] : at[i + 1]] for _, values, at in held]
         distinct, number = np.unique(np.concatenate([v for v, h in zip(lists, held) if h[0]]), return_inverse=True)
         ends = iter(np.split(number, np.cumsum([len(v) for v, h in zip(lists, held) if h[0]])))
-        flat = np.concatenate([[len(v) for v in lists], *(next(ends) if h[0] else v for v, h in zip(lists, held))]).astype(np.int32)
+        flat = np.concatenate([[len(v) for v in lists], *(next(ends) if h[0] else v for v, h in zip(lists, held))])
         codes.append(distinct)
-        # Numbers are mostly small, so their high bytes compress to nothing once they stand together.
-        numbers.append(pa.compress(flat.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True))
+        numbers.append(_squeezed(flat))
         counts.append(len(flat))
     bounds = np.concatenate([[0], np.cumsum([len(c) for c in codes])])
     return {"codes": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *codes]))),
@@ -187,8 +206,7 @@ def unpack(table: pa.Table, depth: int) -> pa.Table:
     codes = table["codes"].combine_chunks()
     words, at = codes.flatten().to_numpy(), np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())]).astype(np.int64)
     for i, (packed, count) in enumerate(zip(table["numbers"], table["count"].to_pylist())):
-        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * count, "zstd"), np.uint8).reshape(4, -1)
-        flat = np.ascontiguousarray(planes.T).view(np.int32).ravel()
+        flat = _restored(packed, count)
         for name, values in zip(names, np.split(flat[len(names) :], np.cumsum(flat[: len(names) - 1]))):
             lists[name].append(words[at[i] + values] if name.startswith("label") else values)
     return pa.table({n: pa.ListArray.from_arrays(pa.array(np.cumsum([len(x) for x in v]), pa.int32()), pa.array(np.concatenate(v), _FIELDS[n[:-1]]))
@@ -282,46 +300,115 @@ def _lang_codes(names: list[str]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(n) for n in names], np.uint64)
 
 
-def _automata(batches: Iterator[pa.RecordBatch], seed: int, ranges: int, lengths: tuple[int, int], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The automata of phrases of ``lengths``, for each language and range of beginnings of the least length.
+def _spots(lang: np.ndarray, word: np.ndarray, length: int, spots: int) -> np.ndarray:
+    """The spot of the ``length`` words from each word on."""
+    return _spot(lang, np.column_stack([word[i : len(lang) + i] for i in range(length)])) % np.uint64(spots)
+
+
+def _passed(spot: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (bits[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _all(good: np.ndarray, length: int) -> np.ndarray:
+    """Whether ``length`` values from each on are all true."""
+    out = good.copy()
+    for i in range(1, length):
+        out[:-i] &= good[i:]
+        out[-i:] = False
+    return out
+
+
+def _tally(spots: np.ndarray) -> pa.RecordBatch:
+    """How often each spot occurs: for each block of the filter the gaps between its spots, then their counts."""
+    spots, counts = np.unique(spots, return_counts=True)
+    block = spots // _BLOCK_BITS
+    bounds = [*np.flatnonzero(np.diff(block, prepend=-1)), len(spots)]
+    numbers = [_squeezed(np.concatenate([np.diff(spots[a:b] % _BLOCK_BITS, prepend=0), counts[a:b]])) for a, b in zip(bounds, bounds[1:])]
+    return pa.record_batch({"block": pa.array(block[bounds[:-1]], pa.int64()), "numbers": pa.array(numbers, pa.binary()),
+                            "count": pa.array(np.diff(bounds), pa.int32())})
 
-    ``frequent`` holds the bits of the frequent phrases that are one word shorter than the least length.
+
+def _rough_counts(batches: Iterator[pa.RecordBatch], seed: int, blocks: int, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Counts of the spots of all pairs and triples whose words are in the filter ``frequent``."""
+    bits, held = np.frombuffer(frequent.value, np.uint8), []
+    for batch in slices(batches):
+        names, lang = _langs(batch)
+        words, row, behind = _words(Texts.of(batch.column("text")))
+        lang, word = _lang_codes(names)[lang[row]], np.concatenate([_codes(words, seed), np.zeros(LONGEST, np.uint64)])
+        good = _passed(_spots(lang, word, 1, 8 * len(bits)), bits)
+        for length in _LENGTHS:
+            at = _all(good, length) & (behind >= length - 1)
+            held.append(_spots(lang, word, length, blocks * _BLOCK_BITS)[at].astype(np.int32))
+        if sum(map(len, held)) >= _HELD_SPOTS:
+            yield _tally(np.concatenate(held))
+            held = []
+    if held:
+        yield _tally(np.concatenate(held))
+
+
+def _frequent_spots(table: pa.Table, least: int) -> pa.Table:
+    """The bits of one block of the filter: 1 for each spot with ``least`` counts or more."""
+    total = np.zeros(_BLOCK_BITS, np.int64)
+    for packed, count in zip(table["numbers"], table["count"].to_pylist()):
+        gaps, counts = _restored(packed, 2 * count).reshape(2, -1)
+        total[np.cumsum(gaps)] += counts
+    return pa.table({"block": table["block"][:1], "bits": pa.array([np.packbits(total >= least, bitorder="little").tobytes()], pa.binary())})
+
+
+def _automata(batches: Iterator[pa.RecordBatch], seed: int, ranges: int, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The automata of phrases for each language, least length and range of beginnings of that length.
+
+    ``frequent`` holds the bits of the frequent spots of pairs and triples.
     """
-    shortest, longest = lengths
     bits = np.frombuffer(frequent.value, np.uint8)
+    known, held = {}, {shortest: [] for shortest in _LENGTHS}
     for batch in slices(batches):
         names, lang = _langs(batch)
         words, row, behind = _words(Texts.of(batch.column("text")))
-        lang, count = lang[row], len(row)
-        word = np.concatenate([_codes(words, seed), np.zeros(longest, np.uint64)])
-        spot = _spot(_lang_codes(names)[lang], np.column_stack([word[i : count + i] for i in range(shortest - 1)])) % np.uint64(8 * len(bits))
-        good = (bits[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1).astype(bool) & (behind >= shortest - 2)
-        bad = np.append(np.flatnonzero(~good), count)
-        reach = np.repeat(bad, np.diff(bad, prepend=-1))[:count] - np.arange(count) + shortest - 2  # words from here on
-        reach = np.minimum(reach, behind + 1)
-        at = np.flatnonzero(reach >= shortest)
+        count, lang = len(row), lang[row]
+        word = np.concatenate([_codes(words, seed), np.zeros(LONGEST, np.uint64)])
+        pair, triple = (_passed(_spots(_lang_codes(names)[lang], word, n, 8 * len(bits)), bits) & (behind >= n - 1) for n in _LENGTHS)
+        triple &= _all(pair, 2)
+        reach = 2 * pair + sum(_all(triple, n).astype(np.int64) for n in range(1, LONGEST - 1))  # words from here on
+        lang = np.array([known.setdefault(n, len(known)) for n in names], np.int64)[lang]
         # Small numbers are sorted in place of codes, in an order that is as good.
         coded = pa.array(word[:count]).dictionary_encode()
-        number = np.concatenate([coded.indices.to_numpy() + 1, np.zeros(longest, np.int64)])
+        number = np.concatenate([coded.indices.to_numpy() + 1, np.zeros(LONGEST, np.int64)])
         width = len(coded.dictionary).bit_length()
-        paths, counts = _counted([lang[at], *(np.where(reach[at] > i, number[at + i], 0) for i in range(longest))],
-                                 [len(names).bit_length(), *[width] * longest])
-        paths[:, 1:] = np.concatenate([np.zeros(1, np.uint64), coded.dictionary.to_numpy()])[paths[:, 1:]]
-        part = (_spot(np.zeros(len(paths), np.uint64), paths[:, 1 : shortest + 1]) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-        paths[:, 0] += part * np.uint64(len(names))
-        order = np.argsort(paths[:, 0], kind="stable")
-        automata = Automata.of(paths[order], counts[order])
-        which = pa.array((automata.keys % np.uint64(max(len(names), 1))).astype(np.int64))
-        yield pa.record_batch({"lang": pa.array(names, pa.string()).take(which),
-                               "part": pa.array((automata.keys // np.uint64(max(len(names), 1))).astype(np.int64)), **pack(automata.columns())})
-
-
-def _frequent(table: pa.Table, least: int, lengths: tuple[int, int]) -> pa.Table:
+        for shortest, longest in _LENGTHS.items():
+            at = np.flatnonzero(reach >= shortest)
+            paths, counts = _counted([lang[at], *(np.where(reach[at] > i, number[at + i], 0) for i in range(longest))],
+                                     [len(known).bit_length(), *[width] * longest])
+            paths[:, 1:] = np.concatenate([np.zeros(1, np.uint64), coded.dictionary.to_numpy()])[paths[:, 1:]]
+            held[shortest].append((paths, counts))
+            if len(held[shortest]) >= _HELD_SLICES or sum(len(counts) for _, counts in held[shortest]) >= _HELD_PATHS:
+                yield _dealt(held[shortest], list(known), shortest, ranges)
+                held[shortest] = []
+    for shortest, found in held.items():
+        if found:
+            yield _dealt(found, list(known), shortest, ranges)
+
+
+def _dealt(found: list[tuple[np.ndarray, np.ndarray]], names: list[str], shortest: int, ranges: int) -> pa.RecordBatch:
+    """Counted paths, each of them with the number of its language first, as one automaton for each language and range."""
+    paths, counts = found[0] if len(found) == 1 else _sorted(*(np.concatenate(x) for x in zip(*found)))
+    part = (_spot(np.zeros(len(paths), np.uint64), paths[:, 1 : shortest + 1]) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    paths[:, 0] += part * np.uint64(len(names))
+    order = np.argsort(paths[:, 0], kind="stable")
+    automata = Automata.of(paths[order], counts[order])
+    part, lang = np.divmod(automata.keys.astype(np.int64), max(len(names), 1))
+    return pa.record_batch({"lang": pa.array(names, pa.string()).take(pa.array(lang)), "shortest": pa.array(np.full(len(part), shortest), pa.int32()),
+                            "part": pa.array(part), **pack(automata.columns())})
+
+
+def _frequent(table: pa.Table, least: int) -> pa.Table:
     """Phrases of one range that occur ``least`` times or more in a language."""
     coded = table["lang"].combine_chunks().dictionary_encode()
-    total = Automata.read(coded.indices.to_numpy().astype(np.uint64), unpack(table, lengths[1]), lengths[1]).united()
+    shortest = table["shortest"][0].as_py()
+    longest = _LENGTHS[shortest]
+    total = Automata.read(coded.indices.to_numpy().astype(np.uint64), unpack(table, longest), longest).united()
     parts = []
-    for paths, counts, _ in list(total.phrases(least))[lengths[0] - 1 :]:
+    for paths, counts, _ in list(total.phrases(least))[shortest - 1 :]:
         lists = pa.FixedSizeListArray.from_arrays(pa.array(paths[:, 1:].view(np.int64).ravel() if len(paths) else [], pa.int64()), paths.shape[1] - 1)
         parts.append(pa.table({"lang": coded.dictionary.take(pa.array(paths[:, 0].astype(np.int64))),
                                "phrase": lists.cast(pa.list_(pa.int64())), "f": pa.array(counts, pa.int64())}))
@@ -344,12 +431,29 @@ def _block(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"][:1], "bits": pa.array([np.packbits(out, bitorder="little").tobytes()], pa.binary())})
 
 
+def _shared(held: DataFrame, blocks: int) -> Broadcast:
+    """A filter put together from those of its ``blocks`` that have bits."""
+    found = {r.block: bytes(r.bits) for r in held.toLocalIterator()}
+    return held.sparkSession.sparkContext.broadcast(b"".join(found.get(i, bytes(_BLOCK_BITS // 8)) for i in range(blocks)))
+
+
 def frequent_filter(phrases: DataFrame) -> Broadcast:
     """A bit for each (lang, phrase), all of one length; ``_MOST_BITS`` bits at most, however many there are."""
     blocks = min(1 + phrases.count() * _FILTER_BITS // _BLOCK_BITS, _MOST_BITS // _BLOCK_BITS)
     spots = phrases.mapInArrow(partial(_bits, bits=blocks * _BLOCK_BITS), "block bigint, bit int").distinct()
-    held = {r.block: bytes(r.bits) for r in spots.groupBy("block").applyInArrow(_block, "block bigint, bits binary").toLocalIterator()}
-    return phrases.sparkSession.sparkContext.broadcast(b"".join(held.get(i, bytes(_BLOCK_BITS // 8)) for i in range(blocks)))
+    return _shared(spots.groupBy("block").applyInArrow(_block, "block bigint, bits binary"), blocks)
+
+
+def rough_filter(source: DataFrame, total: int, min_count: int, seed: int, frequent: Broadcast) -> Broadcast:
+    """A bit for each spot on which pairs and triples of ``frequent`` words fall ``min_count`` times or more.
+
+    ``total`` words are in the texts.
+    """
+    spots = int(len(_LENGTHS) * total / (_SPOT_LOAD * min_count))
+    blocks = min(1 + spots // _BLOCK_BITS, _MOST_BITS // _BLOCK_BITS)
+    counts = source.mapInArrow(partial(_rough_counts, seed=seed, blocks=blocks, frequent=frequent), "block bigint, numbers binary, count int")
+    held = counts.groupBy("block").applyInArrow(lambda t: _frequent_spots(t, min_count), "block bigint, bits binary")
+    return _shared(stored(held, "frequent_spots"), blocks)
 
 
 def _runs(phrase: str, sizes: str) -> Column:
@@ -372,16 +476,13 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
         if words.groupBy("lang", "code").count().where("count > 1").isEmpty():
             break
         seed += 1
-    ranges = 1 + (words.agg(F.sum("n")).first()[0] or 0) // RANGE_STARTS
-    known = words.where(F.col("n") >= min_count).select("lang", F.array("code").alias("phrase"), F.col("n").alias("f"))
-    phrases, shorter = [], known
-    for lengths in ((2, 2), (3, LONGEST)):
-        task = partial(_automata, seed=seed, ranges=ranges, lengths=lengths, frequent=frequent_filter(shorter.select("lang", "phrase")))
-        automata = source.mapInArrow(task, "lang string, part bigint, codes array<bigint>, numbers binary, count int")
-        counted = automata.groupBy("part").applyInArrow(lambda t: _frequent(t, min_count, lengths), "lang string, phrase array<bigint>, f bigint")
-        shorter = stored(counted, "frequent_phrases")
-        phrases.append(shorter)
-    return words, phrases[0].unionByName(phrases[1])
+    total = words.agg(F.sum("n")).first()[0] or 0
+    known = words.where(F.col("n") >= min_count).select("lang", F.array("code").alias("phrase"))
+    frequent = rough_filter(source, total, min_count, seed, frequent_filter(known))
+    automata = source.mapInArrow(partial(_automata, seed=seed, ranges=1 + total // RANGE_STARTS, frequent=frequent),
+                                 "lang string, shortest int, part bigint, codes array<bigint>, numbers binary, count int")
+    counted = automata.groupBy("shortest", "part").applyInArrow(lambda t: _frequent(t, min_count), "lang string, phrase array<bigint>, f bigint")
+    return words, stored(counted, "frequent_phrases")
 
 
 def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, per_lang: int = PER_LANG, share: int = 100) -> DataFrame:

@@ -89,3 +89,27 @@ def test_packed_automata_are_smaller_and_come_back_whole():
     packed = pa.table(pack({n: lists[n].combine_chunks() for n in lists.column_names}))
     assert unpack(packed, 5).equals(lists) and 2 * packed.nbytes < lists.nbytes
     assert unpack(packed.slice(1), 5).equals(lists.slice(1)) and unpack(packed.slice(0, 0), 5).num_rows == 0
+
+
+def test_rare_phrases_of_frequent_words_are_not_counted_exactly(spark, monkeypatch):
+    vocabulary = [f"w{i}" for i in range(40)]
+    rows = [(" ".join(rng.choice(vocabulary, 100)), "en") for _ in range(300)] + [("new york city", "en")] * 150 + [("", None), ("new york", "fr")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    every_word = spark.sparkContext.broadcast(b"\xff" * 8192)
+    frequent = phrases.rough_filter(docs, 30_452, 100, 0, every_word)
+    batches = [pa.record_batch({"text": [t for t, _ in part], "lang": pa.array([l for _, l in part], pa.string())})
+               for part in (rows[:200], rows[200:350], rows[350:450], rows[450:451], rows[451:])]
+    codes = {w: phrases._codes(phrases._words(phrases.Texts.of(pa.array([w])))[0], 0)[0] for w in ("new", "york", "city")}
+    new, york, city = (int(codes[w]) for w in ("new", "york", "city"))
+    for held, runs in ((1 << 19, 1), (1, 2)):
+        monkeypatch.setattr(phrases, "_HELD_PATHS", held)
+        found = Counter()
+        tables = [pa.Table.from_batches([b]) for b in phrases._automata(iter(batches), 0, 1, frequent) if b.num_rows]
+        for table in tables:
+            shortest = table["shortest"][0].as_py()
+            longest = phrases._LENGTHS[shortest]
+            langs = [{"en": 1, "fr": 2}[x] for x in table["lang"].to_pylist()]
+            read = Automata.read(np.array(langs, np.uint64), unpack(table, longest), longest)
+            found.update({p: n for p, n in read_off(read).items() if len(p) > shortest})
+        assert {p: n for p, n in found.items() if p[0] == 1} == {(1, new, york): 150, (1, york, city): 150, (1, new, york, city): 150}
+        assert len(tables) >= 2 * runs
