@@ -11,6 +11,7 @@ at most one shuffle per rule.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,31 +64,35 @@ def duplicate_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return g.where((F.col("rows") > 1) | any_null).select(composite_key(cols).alias("key_value"), "rows")
 
 
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(cols, rows) of the values without a NULL and how many rows hold each.
+
+    Repeats and references are both judged on this grouping.  Those that keep ``rows`` share it: Spark then groups the
+    columns once in a query, however many rules ask for them.
+    """
+    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def repeated_values(df: DataFrame, cols: Sequence[str], count_distinct_of: str | None = None) -> DataFrame:
     """(value, rows) of non-null values held by several rows, or by several distinct ``count_distinct_of``."""
-    nonnull = df.dropna(subset=list(cols))
     if count_distinct_of:
-        nonnull = nonnull.select(*cols, count_distinct_of).distinct()
-    g = nonnull.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    return g.select(*cols, composite_key(cols).alias("value"), "rows")
+        df = df.dropna(subset=list(cols)).select(*cols, count_distinct_of).distinct()
+    return value_counts(df, cols).where(F.col("rows") > 1).select(*cols, composite_key(cols).alias("value"), "rows")
 
 
-def orphans(child: DataFrame, cols: Sequence[str], parent: DataFrame, parent_cols: Sequence[str]) -> DataFrame:
+def orphans(child: DataFrame, cols: Sequence[str], parent: DataFrame, parent_cols: Sequence[str],
+            each_once: bool = False) -> DataFrame:
     """Child rows whose non-null reference has no parent row of equal value.
 
     References containing a NULL pass.  The distinct references are tested
     first (partial aggregation collapses a hot value map-side), and only the
-    missing ones are joined back to the child rows, so the big side is never
-    shuffled on a skewed reference just to find that it exists.
+    missing ones are joined back to the child rows.  With ``each_once`` they
+    are returned themselves, as (cols, rows), and the child is read only once.
     """
-    keys = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)]).distinct()
-    values = child.select(*cols).dropna().distinct()
-    cond = None
-    for i, c in enumerate(cols):
-        e = F.col(c) == F.col(f"_p{i}")
-        cond = e if cond is None else cond & e
-    missing = values.join(keys, cond, "left_anti")
-    return child.join(missing, list(cols), "left_semi").select(*child.columns)
+    keys = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)])
+    same = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_p{i}") for i, c in enumerate(cols)])
+    missing = value_counts(child, cols).join(keys, same, "left").where(F.col("_p0").isNull()).select(*cols, "rows")
+    return missing if each_once else child.join(missing, list(cols), "left_semi").select(*child.columns)
 
 
 def orphans_in_columns(child: DataFrame, id_cols: Sequence[str], cols: Sequence[str], parent: DataFrame,
@@ -96,8 +101,13 @@ def orphans_in_columns(child: DataFrame, id_cols: Sequence[str], cols: Sequence[
 
     Several columns referring to the same parent are tested in one scan of the
     child: the columns are unpivoted, the distinct values judged once against
-    the parent keys, and the missing ones joined back.
+    the parent keys, and the missing ones joined back.  Without ``id_cols``
+    nothing is joined back: each missing value comes once per column, with the
+    number of ``rows`` that hold it.
     """
+    if not id_cols:
+        lost = [orphans(child, [c], parent, [parent_col], each_once=True).select(F.lit(c).alias("column_name"), F.col(c).alias("value"), "rows") for c in cols]
+        return reduce(DataFrame.unionByName, lost)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
     rows = child.select(*id_cols, F.inline(pairs)).where(F.col("value").isNotNull())
     keys = parent.select(F.col(parent_col).alias("value")).distinct()
@@ -114,7 +124,16 @@ def missing_role(df: DataFrame, id_cols: Sequence[str], checks: Mapping[str, str
     a reference fault); otherwise it fails too.  The distinct (name, wanted
     attribute) pairs are judged first and joined back, so a hot name is
     combined map-side rather than shuffled row by row against the dimension.
+    Without ``id_cols`` nothing is joined back: each such name comes once per
+    column, with the number of ``rows`` that hold it.
     """
+    if not id_cols:
+        bad = []
+        for c, wanted in checks.items():
+            fits = dim.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(F.max(F.col(attr).eqNullSafe(wanted)).alias("_fits"))
+            judged = value_counts(df, [c]).join(fits, F.col(c) == F.col("_k"), "inner" if known_only else "left")
+            bad.append(judged.where(~F.coalesce("_fits", F.lit(False))).select(F.lit(c).alias("column_name"), F.col(c).alias("value"), "rows"))
+        return reduce(DataFrame.unionByName, bad)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(v).alias("_want"))
                       for c, v in checks.items()])
     rows = df.select(*id_cols, F.inline(pairs)).where(F.col("value").isNotNull())
