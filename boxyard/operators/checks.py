Snapshot validation: judge keys and references once by value

Symptom: snapshot_validation read each table up to eight times and shuffled over seven times the size of its input.
Evidence: Each rule about keys, references or roles grouped the values anew, and joining the few faulty ones back shuffled all rows of the table.
Fix: All faulty values are found in one query whose rules share their groupings, and stored; one scan of each table then tells which rows hold them. Parents' keys meet the values in a merge join, as small files of keys can be large in a broadcast; the clean load uses the same join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1544 -> 1176 s, shuffle 5.93 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.77 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 973 -> 940 MB; at 6 GB of input CPU 7928 -> 5235 s, shuffle 36.37 -> 10.99 GB, spill 0.21 -> 0.00 GB, read 23.45 -> 16.66 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1146 -> 872 MB; with hot keys, at 1 GB of input CPU 1774 -> 1417 s, shuffle 5.57 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.77 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 973 -> 940 MB.

@@ -89,7 +89,9 @@ def orphans(child: DataFrame, cols: Sequence[str], parent: DataFrame, parent_col
     missing ones are joined back to the child rows.  With ``each_once`` they
     are returned themselves, as (cols, rows), and the child is read only once.
     """
-    keys = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)])
+    # The counts lie by these columns already, so a merge join only moves the parents' keys.  A broadcast would be chosen
+    # by the size of their files, and sorted keys take far more room in memory.
+    keys = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)]).hint("merge")
     same = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_p{i}") for i, c in enumerate(cols)])
     missing = value_counts(child, cols).join(keys, same, "left").where(F.col("_p0").isNull()).select(*cols, "rows")
     return missing if each_once else child.join(missing, list(cols), "left_semi").select(*child.columns)
